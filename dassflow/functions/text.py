@@ -9,10 +9,17 @@ from __future__ import annotations
 
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's functions to Python workers by value, so workers need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def normalise_text(value: str | None) -> str | None:
     """NFKC form, outer white space removed, inner runs collapsed to one space, case-folded."""

@@ -28,3 +28,18 @@ def utc_text(ts: Column) -> Column:
 def parse_utc(text: Column) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS`` read as UTC; NULL when it is not a valid instant."""
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+
+
+def utc_instant(wall: Column) -> Column:
+    """The instant whose UTC wall-clock reading is ``wall`` (a ``timestamp_ntz``)."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
+def utc_month_start(ts: Column) -> Column:
+    """First instant of the UTC calendar month of ``ts``."""
+    return utc_instant(utc_month(ts).cast("timestamp_ntz"))
+
+
+def utc_month_close(ts: Column, grace_days: int) -> Column:
+    """``grace_days`` after the first instant of the UTC month following ``ts``."""
+    return utc_instant(F.date_add(F.add_months(utc_month(ts), 1), grace_days).cast("timestamp_ntz"))

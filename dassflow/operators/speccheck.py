@@ -99,9 +99,21 @@ class SpecificationError(ValueError):
     pass
 
 
+_CHECKED: set[tuple] = set()
+
+
 def require_clean_specs(spark: SparkSession, base: str) -> None:
-    """Raise ``SpecificationError`` when the specification tables have a problem."""
+    """Raise ``SpecificationError`` when the specification tables have a problem.
+
+    A clean version of the tables is remembered, so repeated jobs in one
+    session check it once.
+    """
+    version = tables.spec_version(spark, base)
+    if version in _CHECKED:
+        return
     found = spec_check(spark, base).limit(5).collect()
-    if found:
+    if not found:
+        _CHECKED.add(version)
+    else:
         listed = "; ".join(f"{r['table']}/{r['name']}/{r['detail']}: {r['problem']}" for r in found)
         raise SpecificationError(f"specification problems: {listed}")

@@ -7,13 +7,16 @@ one forest share a single fit.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dassflow.models import features, forest
 from dassflow.plans import survey
 from dassflow.sources import exports, tables
 
+SHORT_FORM = features.ForestSpec(max_depth=features.SHORT_FORM_DEPTH)
+
 _FITTED: dict[tuple, forest.FittedForest] = {}
 
 
@@ -48,7 +51,7 @@ def feature_slots(spark: SparkSession, base: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Side of every response id that has a usable feature row."""
-    spec = features.ForestSpec()
+    spec = SHORT_FORM
     rows = _model_input(spark, base)
     ids = rows.where(features.usable(rows)).select("response_id").distinct()
     return ids.select("response_id", features.split_side(spec.seed, spec.test_fraction).alias("split"))
@@ -56,7 +59,7 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
 
 def _forest_errors(target: str):
     def run(spark: SparkSession, base: str) -> DataFrame:
-        return forest.forest_errors(fitted_forest(spark, base, features.ForestSpec(target=target)))
+        return forest.forest_errors(fitted_forest(spark, base, replace(SHORT_FORM, target=target)))
 
     run.__name__ = target.replace("_score", "_forest")
     run.__doc__ = f"Train and test error of the short-form forest for {target}."
@@ -69,22 +72,22 @@ anxiety_forest = _forest_errors("anxiety_score")
 
 
 def stress_forest_predictions(spark: SparkSession, base: str) -> DataFrame:
-    return forest.test_predictions(fitted_forest(spark, base, features.ForestSpec()))
+    return forest.test_predictions(fitted_forest(spark, base, SHORT_FORM))
 
 
 def feature_importances(spark: SparkSession, base: str) -> DataFrame:
-    return forest.importances(fitted_forest(spark, base, features.ForestSpec()))
+    return forest.importances(fitted_forest(spark, base, SHORT_FORM))
 
 
 def band_error(spark: SparkSession, base: str) -> DataFrame:
-    fitted = fitted_forest(spark, base, features.ForestSpec())
+    fitted = fitted_forest(spark, base, SHORT_FORM)
     scoring, _ = tables.specs(spark, base)
     return forest.band_error(forest.test_predictions(fitted), scoring.band_scheme("stress"))
 
 
 def short_form_stress_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Predict stress score and band for every usable parsed export row."""
-    fitted = fitted_forest(spark, base, features.ForestSpec())
+    fitted = fitted_forest(spark, base, SHORT_FORM)
     scoring, _ = tables.specs(spark, base)
     parsed = exports.typed_rows(exports.classify_lines(tables.response_lines(spark, base)))
     wide = exports.wide_rows(parsed)

@@ -22,8 +22,18 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if x is None:
+        return (0,)
+    if isinstance(x, tuple):
+        return (2, tuple(_sortable(y) for y in x))
+    if isinstance(x, (int, float)) and not isinstance(x, bool):
+        return (1, "number", x)
+    return (1, type(x).__name__, x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return _sortable(tuple(row))
 
 
 def normalise(rows) -> list[tuple]:
