@@ -43,16 +43,37 @@ def scale_score(scale: Scale, range_check: bool = True) -> Column:
     return total.cast("int")
 
 
-def band_label(value: Column, scheme: BandScheme) -> Column:
-    """Label of the band with ``lo <= value < hi``; the fallback (or NULL) elsewhere."""
+def band_label(value: Column, scheme: BandScheme, domain: tuple[int, int] | None = None) -> Column:
+    """Label of the band with ``lo <= value < hi``; the fallback (or NULL) elsewhere.
+
+    With an integer ``domain`` (least and greatest value possible) the band
+    is one lookup in a literal map, so ``value`` is evaluated once however
+    many bands there are; otherwise it is a ``CASE`` over the ranges.
+    """
+    if domain is not None:
+        return _band_lookup(value, scheme, domain, lambda b: b.label, "string")
     return _band_case(value, scheme, lambda b: F.lit(b.label), "string")
 
 
-def band_position(value: Column, scheme: BandScheme) -> Column:
+def band_position(value: Column, scheme: BandScheme, domain: tuple[int, int] | None = None) -> Column:
     """Report position of the band that ``value`` falls into."""
+    if domain is not None:
+        return _band_lookup(value, scheme, domain, lambda b: b.position, "int")
     return _band_case(value, scheme, lambda b: F.lit(b.position), "int")
 
 
+def _band_lookup(value: Column, scheme: BandScheme, domain: tuple[int, int], out, dtype: str) -> Column:
+    pairs = []
+    for v in range(domain[0], domain[1] + 1):
+        band = scheme.band_for(v)
+        if band is not None:
+            pairs += [F.lit(v), F.lit(out(band))]
+    found = F.try_element_at(F.create_map(*pairs), value) if pairs else F.lit(None)
+    if scheme.fallback is not None:
+        found = F.coalesce(found, F.lit(out(scheme.fallback)))
+    return found.cast(dtype)
+
+
 def _band_case(value: Column, scheme: BandScheme, out, dtype: str) -> Column:
     expr = None
     for b in scheme.bands:

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dassflow.functions.scoring import band_position
 from dassflow.functions.timeparts import utc_month, utc_year
 from dassflow.operators.reports import Dimension, demographic_dimensions
-from dassflow.operators.scoring import severity_column
+from dassflow.operators.scoring import severity_column, severity_label, severity_position
 from dassflow.specs import DecodeSpec, ScoringSpec
 
 
@@ -25,27 +24,32 @@ def _scale_entries(spec: ScoringSpec) -> Column:
             F.lit(s.name).alias("scale"),
             F.col(s.output).alias("score"),
             F.col(severity_column(s.name)).alias("band"),
-            band_position(F.col(s.output), spec.band_scheme(s.name)).alias("band_position"),
+            severity_position(spec, s.name).alias("band_position"),
         )
         for s in spec.dass_scales()
     ])
 
 
 def severity_crosstab(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Rows per combination of the three severity bands, with band positions."""
+    """Rows per combination of the three severity bands, with band positions.
+
+    Rows are first counted per combination of the three integer scores (at
+    most 43 x 43 x 43 groups); bands and positions are derived from those
+    few aggregated rows and summed per band combination.
+    """
     scales = spec.dass_scales()
-    labels = [F.col(severity_column(s.name)) for s in scales]
-    positions = [
-        band_position(F.col(s.output), spec.band_scheme(s.name)).alias(f"{s.name}_position") for s in scales
-    ]
+    labels = [severity_column(s.name) for s in scales]
     cond = None
     for c in labels:
-        cond = c.isNotNull() if cond is None else cond & c.isNotNull()
-    return (
-        scored.where(cond)
-        .groupBy(*labels, *positions)
-        .agg(F.count(F.lit(1)).alias("n"))
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    per_score = scored.where(cond).groupBy(*[s.output for s in scales]).agg(F.count(F.lit(1)).alias("n"))
+    banded = per_score.select(
+        *[severity_label(spec, s.name).alias(severity_column(s.name)) for s in scales],
+        *[severity_position(spec, s.name).alias(f"{s.name}_position") for s in scales],
+        "n",
     )
+    keys = labels + [f"{s.name}_position" for s in scales]
+    return banded.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def monthly_severity_counts(scored: DataFrame, spec: ScoringSpec) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dassflow.functions.scoring import band_label, item_score, scale_score
+from dassflow.functions.scoring import band_label, band_position, item_score, scale_score
 from dassflow.specs import BACKGROUND_COLUMNS, ScoringSpec
 
 KEY_COLUMNS = ("response_id", "submitted_at", "loaded_at")
@@ -21,6 +21,23 @@ def severity_column(scale: str) -> str:
     return f"{scale}_severity"
 
 
+def score_domain(spec: ScoringSpec, scale: str) -> tuple[int, int] | None:
+    """Every integer a scale score can take, when the items are range-checked."""
+    return spec.scale(scale).sum_range() if spec.range_check else None
+
+
+def severity_label(spec: ScoringSpec, scale: str) -> Column:
+    """The severity label of a scored row's ``<scale>_score``."""
+    s = spec.scale(scale)
+    return band_label(F.col(s.output), spec.band_scheme(scale), score_domain(spec, scale))
+
+
+def severity_position(spec: ScoringSpec, scale: str) -> Column:
+    """The report position of a scored row's severity band."""
+    s = spec.scale(scale)
+    return band_position(F.col(s.output), spec.band_scheme(scale), score_domain(spec, scale))
+
+
 def score_respondents(responses: DataFrame, spec: ScoringSpec, keep: tuple[str, ...] | None = None) -> DataFrame:
     """One scored row per input row: keys, background columns, traits, scores, bands.
 
@@ -29,10 +46,7 @@ def score_respondents(responses: DataFrame, spec: ScoringSpec, keep: tuple[str,
     if keep is None:
         keep = tuple(c for c in KEY_COLUMNS + BACKGROUND_COLUMNS if c in responses.columns)
     sums = {s.output: scale_score(s, spec.range_check) for s in spec.traits() + spec.dass_scales()}
-    bands = {
-        severity_column(s.name): band_label(F.col(s.output), spec.band_scheme(s.name))
-        for s in spec.dass_scales()
-    }
+    bands = {severity_column(s.name): severity_label(spec, s.name) for s in spec.dass_scales()}
     # Bands read the score columns of the first projection; Catalyst collapses
     # the two projections into one.
     return responses.select(*keep, *[e.alias(n) for n, e in sums.items()]).withColumns(bands)

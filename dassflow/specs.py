@@ -40,6 +40,12 @@ class Scale:
     rebase: bool  # score an item as answer - min_value
     output: str  # name of the score column
 
+    def sum_range(self) -> tuple[int, int]:
+        """Least and greatest possible sum of range-checked item scores."""
+        lo = sum(0 if self.rebase else it.min_value for it in self.items)
+        hi = sum(it.max_value - it.min_value if self.rebase else it.max_value for it in self.items)
+        return lo, hi
+
 
 @dataclass(frozen=True)
 class Band:
@@ -61,6 +67,13 @@ class BandScheme:
     bands: tuple[Band, ...]
     fallback: Band | None = None
 
+    def band_for(self, value: float) -> Band | None:
+        """The band holding ``value``, else the fallback (which may be None)."""
+        for b in self.bands:
+            if value >= b.lo and (b.hi is None or value < b.hi):
+                return b
+        return self.fallback
+
     def labels_in_order(self) -> list[Band]:
         out = {b.label: b for b in self.bands}
         if self.fallback is not None:

@@ -49,6 +49,11 @@ def medium() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return data_dir("odd")
+
+
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")

@@ -25,3 +25,11 @@ def test_matches_reference_sql(spark, medium, name):
     expected = duck(medium).sql(reference_sql(name))
     assert df.columns == expected.columns
     assert_same_rows(df.collect(), expected.fetchall(), df.columns)
+
+
+@pytest.mark.parametrize("name", available())
+def test_matches_reference_sql_on_dirty_copy(spark, odd, name):
+    """The small copy with extra NULLs, repeated rows and repeated keys."""
+    df = job(name)(spark, odd)
+    expected = duck(odd).sql(reference_sql(name))
+    assert_same_rows(df.collect(), expected.fetchall(), df.columns)
