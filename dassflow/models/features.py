@@ -132,12 +132,21 @@ def assembler() -> VectorAssembler:
 
 def feature_vectors(rows: DataFrame, index: DataFrame, keys=("response_id", "loaded_at")) -> DataFrame:
     """Usable rows with their 27 predictors packed into ``features`` (array of doubles)."""
-    usable_rows = apply_country_index(rows.where(usable(rows)), index)
-    assembled = assembler().transform(usable_rows)
-    return assembled.select(*keys, vector_to_array("features").alias("features"), F.col("label").cast("int"))
+    vectors = assembled(rows, index)
+    return vectors.select(*keys, vector_to_array("features").alias("features"), F.col("label").cast("int"))
 
 
-def feature_slots(spark) -> DataFrame:
-    """The vector's slots: index, name and kind (nominal or numeric)."""
-    rows = [(i, name, "nominal" if name in CATEGORICAL else "numeric") for i, name in enumerate(FEATURE_SLOTS)]
-    return spark.createDataFrame(rows, "idx int, name string, kind string")
+def assembled(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Usable rows with the ``features`` vector and its slot metadata."""
+    return assembler().transform(apply_country_index(rows.where(usable(rows)), index))
+
+
+def feature_slots(vectors: DataFrame, column: str = "features") -> DataFrame:
+    """The slots of an assembled vector column: index, name and kind, read from its metadata."""
+    attrs = vectors.schema[column].metadata.get("ml_attr", {}).get("attrs", {})
+    rows = sorted(
+        (int(a["idx"]), a.get("name", f"slot_{a['idx']}"), kind)
+        for kind, entries in attrs.items()
+        for a in entries
+    )
+    return vectors.sparkSession.createDataFrame(rows, "idx int, name string, kind string")

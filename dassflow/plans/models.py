@@ -46,7 +46,10 @@ def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_slots(spark: SparkSession, base: str) -> DataFrame:
-    return features.feature_slots(spark)
+    """Slots of the feature vector, read from the assembled vector's metadata."""
+    rows = _model_input(spark, base)
+    index = features.country_index(tables.responses(spark, base).select("country"))
+    return features.feature_slots(features.assembled(rows, index))
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:

@@ -27,15 +27,21 @@ def read_delimited(
 ) -> DataFrame:
     """Read delimited text; empty fields are NULL and malformed values fail the read.
 
-    With a schema no inference pass runs over the data. Without one, types are
-    inferred as the original analysis did.
+    Fields holding the separator, quotes or line breaks are double-quoted, as
+    ``write_delimited`` writes them; white space is kept exactly. With a schema
+    no inference pass runs over the data. Without one, types are inferred as
+    the original analysis did.
     """
     reader = (
         spark.read.option("sep", sep)
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("nullValue", "")
-        .option("quote", "\u0000")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -45,7 +51,11 @@ def read_delimited(
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write ``df`` as delimited text with a header; refuse an existing path."""
+    """Write ``df`` as delimited text with a header; refuse an existing path.
+
+    NULL is written as an empty field; a field holding the separator, a quote
+    or a line break is double-quoted, so every string reads back exactly.
+    """
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"refusing to overwrite {path}")
     (
@@ -53,7 +63,10 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
         .option("sep", sep)
         .option("header", True)
         .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("quote", "\u0000")
+        .option("emptyValue", '""')
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
