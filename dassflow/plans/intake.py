@@ -9,7 +9,7 @@ from dassflow.operators import quality, versions
 from dassflow.operators.speccheck import spec_check as spec_problems_of
 from dassflow.runtime import fresh_path
 from dassflow.sources import exports, tables
-from dassflow.sources.files import write_new_table
+from dassflow.sources.files import read_delimited, write_delimited, write_new_table
 
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -96,3 +96,16 @@ def approx_item_time_medians(spark: SparkSession, base: str) -> DataFrame:
 
 def spec_check(spark: SparkSession, base: str) -> DataFrame:
     return spec_problems_of(spark, base)
+
+
+def tsv_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the working copy as tab-separated text and read it back under its declared schema.
+
+    This is the text-to-columnar conversion step of the original analysis,
+    run in reverse as well: the text is written once and parsed with an
+    explicit schema, so no inference pass reads the data twice.
+    """
+    responses = tables.responses(spark, base)
+    path = fresh_path(spark, "responses_tsv")
+    write_delimited(responses, path)
+    return read_delimited(spark, path, schema=responses.schema)
