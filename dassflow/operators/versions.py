@@ -4,9 +4,10 @@ A submission id can be loaded several times: identical re-sends and
 revisions with a later ``loaded_at``. The current copy is found without a
 window over the wide rows: a narrow aggregate picks the latest ``loaded_at``
 per id (partially aggregated map-side, so a hot id costs no more than a cold
-one), the wide rows are joined back on the id alone, and the remaining
-identical copies collapse in an aggregate that reuses the join's
-partitioning. Adaptive execution splits a skewed join partition.
+one), the wide rows are joined back on ``(response_id, loaded_at)``, and the
+remaining identical copies collapse in a ``distinct`` whose required
+clustering the join's partitioning already satisfies. Adaptive execution
+splits a skewed join partition.
 """
 
 from __future__ import annotations
@@ -62,11 +63,15 @@ def latest_versions(responses: DataFrame) -> DataFrame:
 
 
 def current_responses(responses: DataFrame) -> DataFrame:
-    """One row per submission id: its latest loaded version, as lists, with ``versions``."""
-    latest = latest_versions(responses)
-    joined = responses.join(latest, "response_id").where(F.col("loaded_at") == F.col("latest"))
-    one = joined.dropDuplicates(["response_id"])
-    return one.select("response_id", "submitted_at", "loaded_at", *as_lists(one), "versions")
+    """One row per submission id: its latest loaded version, as lists, with ``versions``.
+
+    The wide rows meet the narrow per-id aggregate in an equi-join on
+    ``(response_id, loaded_at)``; the remaining identical copies collapse in
+    a ``distinct`` that reuses the join's partitioning.
+    """
+    latest = latest_versions(responses).withColumnRenamed("latest", "loaded_at")
+    current = responses.join(latest, ["response_id", "loaded_at"]).distinct()
+    return current.select("response_id", "submitted_at", "loaded_at", *as_lists(current), "versions")
 
 
 def _text(c: Column, dtype: str) -> Column:
@@ -76,29 +81,34 @@ def _text(c: Column, dtype: str) -> Column:
 def revision_diffs(responses: DataFrame) -> DataFrame:
     """Changed fields between consecutive versions of every revised submission.
 
-    Only ids with more than one load time reach the window (a semi join on
-    the narrow version counts), and the window sees each version once.
+    Only ids with more than one load time take part (a semi join on the
+    narrow version counts). Each version is unpivoted into one narrow
+    ``(column, value)`` row per field before the window, so the window is
+    partitioned by id and column: a heavily revised id spreads over as many
+    partitions as there are fields, and identical copies collapse in a
+    narrow ``distinct``.
     """
     revised = latest_versions(responses).where(F.col("versions") > 1).select("response_id")
     fields = ["submitted_at"] + wide_columns()
     types = dict(responses.dtypes)
-    versions = (
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column"), _text(F.col(c), types[c]).alias("value")) for c in fields
+    ])
+    long = (
         responses.join(revised, "response_id", "left_semi")
-        .select("response_id", "loaded_at", *[_text(F.col(c), types[c]).alias(c) for c in fields])
-        .dropDuplicates(["response_id", "loaded_at"])
+        .select("response_id", "loaded_at", F.inline(cells))
+        .distinct()
     )
-    w = Window.partitionBy("response_id").orderBy("loaded_at")
-    paired = versions.select(
+    w = Window.partitionBy("response_id", "column").orderBy("loaded_at")
+    paired = long.select(
         "response_id",
         F.lag("loaded_at").over(w).alias("from_loaded_at"),
         F.col("loaded_at").alias("to_loaded_at"),
-        F.array(*[
-            F.struct(F.lit(c).alias("column"), F.lag(c).over(w).alias("old_value"), F.col(c).alias("new_value"))
-            for c in fields
-        ]).alias("fields"),
-    ).where(F.col("from_loaded_at").isNotNull())
-    changed = F.filter("fields", lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
-    return paired.select("response_id", "from_loaded_at", "to_loaded_at", F.inline(changed))
+        "column",
+        F.lag("value").over(w).alias("old_value"),
+        F.col("value").alias("new_value"),
+    )
+    return paired.where(F.col("from_loaded_at").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
 def merge_exports(current: DataFrame, exports: DataFrame) -> DataFrame:
