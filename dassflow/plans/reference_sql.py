@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = ("scored_rows", "decoded_rows", "severity_positions", "report_means", "classified_export_lines")
+FRAGMENTS = ("scored_rows", "decoded_rows", "severity_positions", "report_means", "classified_export_lines", "as_coded_rows")
 
 
 def _text(name: str) -> str:
