@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,11 +39,6 @@ def fresh_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/dassflow/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -62,11 +56,3 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}
-
-
-def run_id() -> str:
-    return uuid.uuid4().hex
