@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,7 +64,13 @@ def fit_forest(rows: DataFrame, spec: ForestSpec) -> FittedForest:
         maxBins=spec.max_bins,
         seed=spec.seed,
     )
-    model = forest.fit(_spread(train.select("features", F.col("label").cast("double"))))
+    # Tree growing reads its input several times (split candidates, binning);
+    # keep the narrow vectors for the fit and release them afterwards.
+    inputs = _spread(train.select("features", F.col("label").cast("double"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = forest.fit(inputs)
+    finally:
+        inputs.unpersist()
     return FittedForest(model, index, train, test, left_out)
 
 
