@@ -2,7 +2,7 @@
 
 Lookups are literal maps evaluated in the scan's projection, so decoding
 adds no join and no shuffle. A codebook that repeats a code (the original
-notebook's education book) fans rows out with ``explode_outer`` instead of a
+analysis's education book) fans rows out with ``explode_outer`` instead of a
 join; that path is opt-in through the codebook's ``allow_repeated_codes``.
 """
 

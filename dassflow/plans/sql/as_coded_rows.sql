@@ -1,4 +1,4 @@
--- The original notebook's arithmetic: no range checks, TIPI reversal as |x - 8|,
+-- The original analysis's arithmetic: no range checks, TIPI reversal as |x - 8|,
 -- Openness computed from Extraversion's items, catch-all top severity band.
 coded_base AS (
   SELECT response_id, submitted_at, loaded_at,
@@ -81,7 +81,7 @@ coded AS (
          ELSE '35 and above' END AS age_group
   FROM coded_base
 ),
--- The notebook's education codebook: code 3 twice, no code 4.
+-- The original analysis's education codebook: code 3 twice, no code 4.
 coded_education AS (
   SELECT * FROM (VALUES (1, '< High school', 0), (2, 'High school', 1), (3, 'University', 2), (3, 'Graduate', 3))
     AS t(code, label, position)

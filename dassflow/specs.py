@@ -4,7 +4,7 @@ A specification says which answer columns make up each scale, how the items
 are scored, how scores map to bands and how background codes map to labels.
 Operators read only these objects, never fixed column names, so the same code
 scores the published key (loaded from the ``scale_items``, ``score_bands`` and
-``codebooks`` tables) and the original notebook's arithmetic (``as_coded``).
+``codebooks`` tables) and the original analysis's arithmetic (``as_coded``).
 
 Specification tables are tiny dimension tables. They are read to the driver
 once, behind a row limit, and compiled into column expressions; no respondent
@@ -264,18 +264,18 @@ def read_specs(spark: SparkSession, base: str) -> tuple[ScoringSpec, DecodeSpec]
 
 
 # ---------------------------------------------------------------------------
-# The original notebook's arithmetic ("as coded"), kept so its published
-# figures can be recomputed. Values below are the notebook's own constants.
+# The original analysis's arithmetic ("as coded"), kept so its published
+# figures can be recomputed. Values below are the original analysis's own constants.
 # ---------------------------------------------------------------------------
 
-# DASS item numbers per scale, as keyed in the notebook (items Q<n>A).
+# DASS item numbers per scale, as keyed in the original analysis (items Q<n>A).
 AS_CODED_DASS_ITEMS = {
     "depression": (3, 5, 10, 13, 16, 17, 21, 24, 26, 31, 34, 37, 38, 42),
     "anxiety": (2, 4, 7, 9, 15, 19, 20, 23, 25, 28, 30, 36, 40, 41),
     "stress": (1, 6, 8, 11, 12, 14, 18, 22, 27, 29, 32, 33, 35, 39),
 }
 
-# TIPI item pairs per trait as the notebook computes them; a negative number
+# TIPI item pairs per trait as the original analysis computes them; a negative number
 # marks a reverse-scored item. Openness repeats Extraversion's items.
 AS_CODED_TIPI_ITEMS = {
     "Extraversion": (1, -6),
@@ -298,7 +298,7 @@ SEVERITY_LABELS = ("Normal", "Mild", "Moderate", "Severe", "Extremely Severe")
 AS_CODED_AGE_BANDS = (("Below 18", 0, 18), ("18-24", 18, 24), ("25-34", 25, 34))
 AS_CODED_AGE_FALLBACK = "35 and above"
 
-# The notebook's education codebook: code 3 twice, no code 4.
+# The original analysis's education codebook: code 3 twice, no code 4.
 AS_CODED_EDUCATION = ((1, "< High school", 0), (2, "High school", 1), (3, "University", 2), (3, "Graduate", 3))
 
 
@@ -323,7 +323,7 @@ def as_coded_scoring_spec() -> ScoringSpec:
 
 
 def as_coded_decode_spec(published: DecodeSpec) -> DecodeSpec:
-    """The notebook's codebooks: the published ones with its education book."""
+    """The original analysis's codebooks: the published ones with its education book."""
     books = []
     for book in published.codebooks:
         if book.name == "education":
