@@ -1,9 +1,10 @@
 """Reference SQL for DuckDB that states what several jobs return.
 
-Each query lives in ``sql/<job>.sql`` and may pull in the shared pieces
-``{scored_rows}``, ``{decoded_rows}``, ``{severity_positions}`` and
-``{report_means}``. The SQL reads the stored tables registered as views
-under their own names and is used to check the Spark jobs.
+Each query lives in ``sql/<job>.sql`` and may pull in shared pieces, written
+``{piece}``, from the files named in ``FRAGMENTS`` (scored rows, decoded
+rows, classified and typed export lines, the as-coded rows). The SQL reads
+the stored tables registered as views under their own names and is used to
+check the Spark jobs.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = ("scored_rows", "decoded_rows", "severity_positions", "report_means", "classified_export_lines", "as_coded_rows")
+FRAGMENTS = ("scored_rows", "decoded_rows", "severity_positions", "report_means", "classified_export_lines", "typed_export_rows", "as_coded_rows")
 
 
 def _text(name: str) -> str:
