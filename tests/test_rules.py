@@ -143,3 +143,15 @@ def test_education_report_keeps_null_group_first(spark, published):
     assert [(r.education_type, r.position, r.avg_stress_score) for r in out] == [
         (None, 0, 40.0), ("< High school", 1, 30.0), ("High school", 2, 20.0), ("University", 3, 12.0), ("Graduate", 4, 2.0)
     ]
+
+
+def test_column_families(spark, small):
+    from dassflow.operators.columns import drop_family, select_families
+
+    responses = tables.responses(spark, small)
+    picked = select_families(responses, ["TIPI", "Q"], ["country", "age", "TIPI1"])
+    assert picked.columns[:10] == TIPI
+    assert picked.columns[10:136] == [c for c in responses.columns if c.startswith("Q")]
+    assert picked.columns[136:] == ["country", "age"]
+    assert not any(c.startswith("Q") for c in drop_family(picked, "Q").columns)
+    assert select_families(responses, ["tipi"], []).columns == []
