@@ -17,7 +17,7 @@ from dassflow.operators.scoring import severity_column, severity_label, severity
 from dassflow.specs import DecodeSpec, ScoringSpec
 
 
-def _scale_entries(spec: ScoringSpec) -> Column:
+def scale_entries(spec: ScoringSpec) -> Column:
     """One ``(scale, score, band, band_position)`` struct per DASS scale."""
     return F.array(*[
         F.struct(
@@ -55,7 +55,7 @@ def severity_crosstab(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
 def monthly_severity_counts(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Rows per UTC submission month, scale and band."""
     return (
-        scored.select(utc_month(F.col("submitted_at")).alias("month"), F.inline(_scale_entries(spec)))
+        scored.select(utc_month(F.col("submitted_at")).alias("month"), F.inline(scale_entries(spec)))
         .where(F.col("band").isNotNull())
         .groupBy("month", "scale", "band", "band_position")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -65,7 +65,7 @@ def monthly_severity_counts(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
 def band_counts(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Rows per scale and band."""
     return (
-        scored.select(F.inline(_scale_entries(spec)))
+        scored.select(F.inline(scale_entries(spec)))
         .where(F.col("band").isNotNull())
         .groupBy("scale", "band", "band_position")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -87,7 +87,7 @@ def severity_by_demographic(decoded_with_age: DataFrame, spec: ScoringSpec, deco
         F.inline(cats),
         *[F.col(s.output) for s in spec.dass_scales()],
         *[F.col(severity_column(s.name)) for s in spec.dass_scales()],
-    ).select("dimension", "category", F.inline(_scale_entries(spec)))
+    ).select("dimension", "category", F.inline(scale_entries(spec)))
     agg = (
         expanded.where(F.col("band").isNotNull())
         .groupBy("dimension", "category", "scale", "band", "band_position")

@@ -116,17 +116,16 @@ def merge_exports(current: DataFrame, exports: DataFrame) -> DataFrame:
 
     ``current`` has one row per id (see ``current_responses``); ``exports``
     holds parsed export rows with ``file_name`` and ``line_no``. The latest
-    export row per id is found with a narrow aggregate and joined back.
+    export row per id is found with a narrow aggregate and joined back on
+    ``(response_id, file_name, line_no)``.
     """
     cols = ["response_id", "submitted_at", "answers", "shown_at", "elapsed_ms", "tipi", *TAIL_COLUMNS]
-    last = exports.groupBy("response_id").agg(
-        F.max(F.struct("file_name", "line_no")).alias("last")
-    )
-    newest = (
-        exports.join(last, "response_id")
-        .where((F.col("file_name") == F.col("last.file_name")) & (F.col("line_no") == F.col("last.line_no")))
-        .select(*cols, F.lit("export").alias("origin"))
+    last = (
+        exports.groupBy("response_id")
+        .agg(F.max(F.struct("file_name", "line_no")).alias("last"))
+        .select("response_id", F.col("last.file_name").alias("file_name"), F.col("last.line_no").alias("line_no"))
     )
+    newest = exports.join(last, ["response_id", "file_name", "line_no"]).select(*cols, F.lit("export").alias("origin"))
     kept = current.join(last.select("response_id"), "response_id", "left_anti").select(
         *cols, F.lit("responses").alias("origin")
     )

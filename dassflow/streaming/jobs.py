@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from dassflow.functions.timeparts import utc_month_close, utc_month_start
 from dassflow.operators import reports, versions
 from dassflow.operators.decoding import decode_demographics, with_age_group
-from dassflow.operators.profiles import _scale_entries
+from dassflow.operators.profiles import scale_entries
 from dassflow.operators.scoring import score_respondents
 from dassflow.sources import exports
 from dassflow.specs import BACKGROUND_COLUMNS, DecodeSpec, ScoringSpec
@@ -79,7 +79,7 @@ def severity_counts_stream(stream: DataFrame, scoring: ScoringSpec, sink: str, c
     """Running rows per scale and band; the sink always holds the totals so far."""
     counts = (
         score_respondents(stream, scoring)
-        .select(F.inline(_scale_entries(scoring)))
+        .select(F.inline(scale_entries(scoring)))
         .where(F.col("band").isNotNull())
         .groupBy("scale", "band", "band_position")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -222,7 +222,7 @@ def monthly_band_counts_stream(
         "loaded_at",
         utc_month_start(F.col("submitted_at")).alias("month_start"),
         utc_month_close(F.col("submitted_at"), MONTH_GRACE_DAYS).alias("close_at"),
-        F.inline(_scale_entries(scoring)),
+        F.inline(scale_entries(scoring)),
     )
     on_time = (
         with_month.where((F.col("loaded_at") <= F.col("close_at")) & F.col("band").isNotNull())
