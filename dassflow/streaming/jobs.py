@@ -6,9 +6,11 @@ point neither loses nor repeats a row:
 
 * stateless scoring appends through the file sink, whose commit log makes
   each batch's files visible exactly once;
-* aggregations keep their running state in Spark's state store and rewrite
-  a small result table per batch (``complete`` output), which a replayed
-  batch simply rewrites again;
+* aggregations keep their running state in Spark's state store; each batch
+  writes its output into its own ``batch=<id>`` folder (the full result for
+  small aggregates, only the changed rows for the current copies), a
+  replayed batch rewrites only its own folder, and readers take the newest
+  committed batch (``read_latest``, ``read_current``);
 * export files are whole files, and the file source hands each file to one
   batch only.
 """
@@ -46,15 +48,8 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType, files_pe
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
-def _append_per_batch(path: str):
-    """Write each batch under its own ``batch=<id>`` folder; a replay rewrites the same folder."""
+def _per_batch(path: str):
+    """Write each batch under its own ``batch=<id>`` folder; a replay rewrites only that folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
@@ -76,7 +71,7 @@ def score_responses_stream(stream: DataFrame, scoring: ScoringSpec, sink: str, c
 
 
 def severity_counts_stream(stream: DataFrame, scoring: ScoringSpec, sink: str, checkpoint: str) -> StreamingQuery:
-    """Running rows per scale and band; the sink always holds the totals so far."""
+    """Running rows per scale and band; each batch folder holds the totals so far."""
     counts = (
         score_respondents(stream, scoring)
         .select(F.inline(scale_entries(scoring)))
@@ -87,7 +82,7 @@ def severity_counts_stream(stream: DataFrame, scoring: ScoringSpec, sink: str, c
     return (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(sink))
+        .foreachBatch(_per_batch(sink))
         .trigger(availableNow=True)
         .start()
     )
@@ -117,7 +112,8 @@ def demographic_reports_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.orderBy("dim_order", "position").drop("dim_order").write.mode("overwrite").parquet(sink)
+        ordered = batch.orderBy("dim_order", "position").drop("dim_order")
+        ordered.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     return (
         agg.writeStream.outputMode("complete")
@@ -133,8 +129,9 @@ def current_responses_stream(stream: DataFrame, sink: str, checkpoint: str) -> S
 
     Identical copies are dropped by ``(response_id, loaded_at)``; the
     aggregate keeps, per id, the row with the greatest ``loaded_at`` and the
-    number of distinct load times. Each batch rewrites the table of current
-    rows from the complete state.
+    number of distinct load times. Each batch writes only the ids it changed
+    (``update`` output) into its own folder; ``read_current`` resolves the
+    newest row per id across folders.
     """
     distinct = stream.dropDuplicates(["response_id", "loaded_at"])
     rows = distinct.select("response_id", "loaded_at", F.struct("submitted_at", *versions.as_lists(distinct)).alias("row"))
@@ -148,10 +145,10 @@ def current_responses_stream(stream: DataFrame, sink: str, checkpoint: str) -> S
             *[F.col(f"row.{c}").alias(c) for c in ("answers", "shown_at", "elapsed_ms", "tipi", *versions.TAIL_COLUMNS)],
             "versions",
         )
-        out.write.mode("overwrite").parquet(sink)
+        out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     return (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
@@ -159,6 +156,27 @@ def current_responses_stream(stream: DataFrame, sink: str, checkpoint: str) -> S
     )
 
 
+def read_current(spark: SparkSession, sink: str) -> DataFrame:
+    """The current table from the change folders: per id, the row of its newest batch."""
+    changes = spark.read.parquet(sink)
+    newest = changes.groupBy("response_id").agg(F.max("batch").alias("batch"))
+    return changes.join(newest, ["response_id", "batch"]).drop("batch")
+
+
+def read_latest(spark: SparkSession, sink: str) -> DataFrame:
+    """The output of the newest batch folder under ``sink``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(sink)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [
+        int(status.getPath().getName().split("=", 1)[1])
+        for status in fs.listStatus(root)
+        if status.getPath().getName().startswith("batch=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    return spark.read.parquet(f"{sink}/batch={max(ids)}")
+
+
 def export_load_stream(
     stream: DataFrame, sink: str, quarantine: str, checkpoint: str, scoring: ScoringSpec | None = None
 ) -> StreamingQuery:
@@ -243,7 +261,7 @@ def monthly_band_counts_stream(
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     months = (
         counted.writeStream.option("checkpointLocation", f"{checkpoint}/months")
-        .foreachBatch(_append_per_batch(sink))
+        .foreachBatch(_per_batch(sink))
         .trigger(**trigger)
         .start()
     )
@@ -253,7 +271,7 @@ def monthly_band_counts_stream(
     side = (
         late_counts.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{checkpoint}/late")
-        .foreachBatch(_overwrite(late_sink))
+        .foreachBatch(_per_batch(late_sink))
         .trigger(**trigger)
         .start()
     )
