@@ -21,6 +21,9 @@ SELECT 'codebooks', codebook, label, 'repeated_label' FROM books GROUP BY codebo
 UNION ALL
 SELECT 'scale_items', 'DASS', item, 'item_not_once' FROM dass_counts WHERE n <> 1
 UNION ALL
+SELECT 'scale_items', instrument, item, 'item_not_once' FROM items WHERE instrument <> 'DASS'
+GROUP BY instrument, item HAVING count(*) > 1
+UNION ALL
 SELECT 'scale_items', scale, CAST(count(DISTINCT item) AS VARCHAR), 'scale_size' FROM items
 GROUP BY instrument, scale
 HAVING count(DISTINCT item) <> CASE instrument WHEN 'DASS' THEN 14 WHEN 'TIPI' THEN 2 END

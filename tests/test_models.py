@@ -72,3 +72,15 @@ def test_reference_settings_fit_on_small_data(spark, small):
     fitted = forest.fit_forest(rows, features.ForestSpec())
     assert fitted.model.getNumTrees == 14
     assert fitted.model.getMaxDepth() == 14
+
+
+def test_split_share_on_the_largest_table(spark):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = models.model_input(spark, base)
+    usable = rows.where(features.usable(rows))
+    sides = usable.join(models.train_test_split(spark, base), "response_id")
+    total = sides.count()
+    share = sides.where(F.col("split") == "test").count() / total
+    assert total >= 10_000 and abs(share - 0.2) <= 0.02

@@ -155,3 +155,14 @@ def test_column_families(spark, small):
     assert picked.columns[136:] == ["country", "age"]
     assert not any(c.startswith("Q") for c in drop_family(picked, "Q").columns)
     assert select_families(responses, ["tipi"], []).columns == []
+
+
+def test_merge_is_idempotent(spark, small):
+    from dassflow.operators.versions import current_responses, merge_exports
+    from dassflow.plans.intake import parsed_lines
+    from dassflow.sources.exports import typed_rows
+
+    parsed = typed_rows(parsed_lines(spark, small))
+    once = merge_exports(current_responses(tables.responses(spark, small)), parsed)
+    twice = merge_exports(once, parsed)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
