@@ -13,6 +13,7 @@ from dassflow.sources.files import read_delimited, write_delimited, write_new_ta
 
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every export line of ``base`` classified as header, blank, valid or rejected."""
     return exports.classify_lines(tables.response_lines(spark, base))
 
 
@@ -39,18 +40,22 @@ def export_lines_to_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_bad_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected export lines with the reason and the first offending column."""
     return exports.bad_lines(parsed_lines(spark, base))
 
 
 def export_file_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per export file: header, blank, valid and rejected line counts."""
     return exports.file_summary(parsed_lines(spark, base))
 
 
 def current_responses(spark: SparkSession, base: str) -> DataFrame:
+    """The latest loaded version of every submission, with its version count."""
     return versions.current_responses(tables.responses(spark, base))
 
 
 def revision_diffs(spark: SparkSession, base: str) -> DataFrame:
+    """Fields changed between consecutive versions of every revised submission."""
     return versions.revision_diffs(tables.responses(spark, base))
 
 
@@ -77,24 +82,29 @@ def validate_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_answer_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per answer column and stored value, with validity."""
     scoring, _ = tables.specs(spark, base)
     return quality.item_answer_counts(tables.responses(spark, base), scoring)
 
 
 def codebook_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per coded column and stored code, with the code's label."""
     _, decode = tables.specs(spark, base)
     return quality.codebook_coverage(tables.responses(spark, base), decode)
 
 
 def item_time_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Time spent on and position of each distress item."""
     return quality.item_time_stats(tables.responses(spark, base))
 
 
 def approx_item_time_medians(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of each item's time."""
     return quality.approx_item_time_medians(tables.responses(spark, base))
 
 
 def spec_check(spark: SparkSession, base: str) -> DataFrame:
+    """Problems found in the specification tables (empty when clean)."""
     return spec_problems_of(spark, base)
 
 

@@ -26,6 +26,7 @@ def _model_input(spark: SparkSession, base: str, target: str = "stress_score") -
 
 
 def fitted_forest(spark: SparkSession, base: str, spec: features.ForestSpec) -> forest.FittedForest:
+    """The forest for ``spec`` on ``base``, fitted once per session."""
     key = (spark.sparkContext.applicationId, base, spec)
     if key not in _FITTED:
         _FITTED[key] = forest.fit_forest(_model_input(spark, base, spec.target), spec)
@@ -33,14 +34,17 @@ def fitted_forest(spark: SparkSession, base: str, spec: features.ForestSpec) ->
 
 
 def model_input(spark: SparkSession, base: str) -> DataFrame:
+    """The 27 predictors and the stress label of every scored row."""
     return _model_input(spark, base)
 
 
 def country_index(spark: SparkSession, base: str) -> DataFrame:
+    """Stored country codes indexed by frequency, NULL sharing the extra index."""
     return features.country_index(tables.responses(spark, base).select("country"))
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Usable rows with their 27 predictors packed in slot order."""
     rows = _model_input(spark, base)
     return features.feature_vectors(rows, features.country_index(tables.responses(spark, base).select("country")))
 
@@ -75,14 +79,17 @@ anxiety_forest = _forest_errors("anxiety_score")
 
 
 def stress_forest_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Test rows of the stress forest with their predictions."""
     return forest.test_predictions(fitted_forest(spark, base, SHORT_FORM))
 
 
 def feature_importances(spark: SparkSession, base: str) -> DataFrame:
+    """Impurity importance of each slot of the stress forest."""
     return forest.importances(fitted_forest(spark, base, SHORT_FORM))
 
 
 def band_error(spark: SparkSession, base: str) -> DataFrame:
+    """How many stress bands the forest's test predictions miss by."""
     fitted = fitted_forest(spark, base, SHORT_FORM)
     scoring, _ = tables.specs(spark, base)
     return forest.band_error(forest.test_predictions(fitted), scoring.band_scheme("stress"))

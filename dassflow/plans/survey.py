@@ -23,11 +23,13 @@ def load(spark: SparkSession, base: str) -> tuple[DataFrame, ScoringSpec, Decode
 
 
 def scored(spark: SparkSession, base: str) -> tuple[DataFrame, ScoringSpec, DecodeSpec]:
+    """Scored responses of ``base`` with the specification they were scored by."""
     responses, scoring, decode = load(spark, base)
     return score_rows(responses, scoring), scoring, decode
 
 
 def decoded(spark: SparkSession, base: str, age: bool = False) -> tuple[DataFrame, ScoringSpec, DecodeSpec]:
+    """Scored and decoded responses; ``age`` adds the age band."""
     rows, scoring, decode = scored(spark, base)
     out = decode_rows(rows, decode)
     return (with_age_group(out, scoring) if age else out), scoring, decode
@@ -118,6 +120,7 @@ def report_age_group(spark: SparkSession, base: str) -> DataFrame:
 
 
 def all_demographic_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and mean scores and traits for the eight demographic dimensions, in one pass."""
     rows, scoring, decode = decoded(spark, base, age=True)
     return reports.all_demographic_reports(rows, scoring, decode)
 
@@ -129,64 +132,77 @@ def preview_decoded(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def severity_crosstab(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per combination of the three severity bands."""
     rows, scoring, _ = scored(spark, base)
     return profiles.severity_crosstab(rows, scoring)
 
 
 def severity_by_demographic(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each severity band within every demographic category, per scale."""
     rows, scoring, decode = decoded(spark, base, age=True)
     return profiles.severity_by_demographic(rows, scoring, decode)
 
 
 def monthly_severity_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per UTC submission month, scale and severity band."""
     rows, scoring, _ = scored(spark, base)
     return profiles.monthly_severity_counts(rows, scoring)
 
 
 def scores_by_age_and_gender(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and mean scores and traits per age band and gender label."""
     rows, scoring, _ = decoded(spark, base, age=True)
     return profiles.group_means(rows, ["age_group", "gender_type"], reports.report_columns(scoring, background=False))
 
 
 def trait_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per trait value (NULL included) for each personality trait."""
     rows, scoring, _ = scored(spark, base)
     return profiles.trait_histograms(rows, scoring)
 
 
 def scores_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and mean scores per stored country code, ranked by respondents."""
     rows, scoring, _ = scored(spark, base)
     return profiles.scores_by_country(rows, scoring)
 
 
 def top_countries(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most frequent stored country codes."""
     return profiles.top_countries(tables.responses(spark, base))
 
 
 def trait_score_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of each trait with each distress score."""
     rows, scoring, _ = scored(spark, base)
     return profiles.trait_score_correlation(rows, scoring)
 
 
 def score_percentile_norms(spark: SparkSession, base: str) -> DataFrame:
+    """Count, cumulative count and percentile rank of every possible score."""
     rows, scoring, _ = scored(spark, base)
     return profiles.score_percentile_norms(rows, scoring)
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate deciles and quartiles of each distress score."""
     rows, scoring, _ = scored(spark, base)
     return profiles.approx_score_quantiles(rows, scoring)
 
 
 def approx_distinct_countries(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct country codes, overall and per year."""
     return profiles.approx_distinct_countries(tables.responses(spark, base))
 
 
 def stress_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, mean and sample standard deviation of the stress score."""
     rows, _, _ = scored(spark, base)
     return profiles.stress_baseline(rows, "stress_score")
 
 
 def scores_by_major(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and mean scores per normalised field of study."""
     from dassflow.operators.majors import scores_by_major as by_major
 
     rows, scoring, _ = scored(spark, base)
@@ -194,6 +210,7 @@ def scores_by_major(spark: SparkSession, base: str) -> DataFrame:
 
 
 def severity_counts_total(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per scale and severity band."""
     rows, scoring, _ = scored(spark, base)
     return profiles.band_counts(rows, scoring)
 
