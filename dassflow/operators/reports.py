@@ -137,6 +137,27 @@ def long_report(
     )
 
 
+# Labels of the traffic source code, in report order.
+SOURCE_LABELS = {0: "other", 1: "front page", 2: "search engine"}
+
+
+def means_by_source(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Counts and mean scores and traits per traffic source, in code order.
+
+    Unlisted codes form no group; the label is a literal-map lookup.
+    """
+    pairs = [x for code, label in SOURCE_LABELS.items() for x in (F.lit(code), F.lit(label))]
+    label = F.try_element_at(F.create_map(*pairs), F.col("source"))
+    cols = report_columns(spec, background=False)
+    return (
+        scored.where(label.isNotNull())
+        .groupBy(F.col("source").alias("position"), label.alias("source_label"))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"avg_{c}") for c in cols])
+        .select("source_label", F.col("position").cast("int"), "n", *[f"avg_{c}" for c in cols])
+        .orderBy("position")
+    )
+
+
 def severity_distribution(scored: DataFrame, spec: ScoringSpec, scale: str) -> DataFrame:
     """Rows per severity band of ``scale``, in band order."""
     return ordered_counts(scored, severity_dimension(spec, scale))

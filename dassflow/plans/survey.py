@@ -209,6 +209,12 @@ def scores_by_major(spark: SparkSession, base: str) -> DataFrame:
     return by_major(rows, scoring.score_columns())
 
 
+def scores_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and mean scores and traits per traffic source (other, front page, search engine)."""
+    rows, scoring, _ = scored(spark, base)
+    return reports.means_by_source(rows, scoring)
+
+
 def severity_counts_total(spark: SparkSession, base: str) -> DataFrame:
     """Rows per scale and severity band."""
     rows, scoring, _ = scored(spark, base)
