@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dassflow.functions.lookups import code_label, code_labels
 from dassflow.functions.scoring import band_label
-from dassflow.specs import DecodeSpec, ScoringSpec
+from dassflow.runtime import per_context
+from dassflow.specs import Codebook, DecodeSpec, ScoringSpec
 
 
 def type_column(name: str) -> str:
@@ -31,17 +32,29 @@ def decode_demographics(scored: DataFrame, spec: DecodeSpec) -> DataFrame:
     labels = []
     fanned = []
     for b in books:
+        labels.append(label_expression(b))
         if b.has_repeated_codes():
-            labels.append(code_labels(F.col(b.name), b).alias(type_column(b.name)))
             fanned.append(type_column(b.name))
-        else:
-            labels.append(code_label(F.col(b.name), b).alias(type_column(b.name)))
     out = scored.select(*kept, *labels)
     for name in fanned:
         out = out.withColumn(name, F.explode_outer(name))
     return out
 
 
+@per_context
+def label_expression(book: Codebook):
+    """``<name>_type``: the label (or, for a book that repeats codes, all labels) of the code."""
+    lookup = code_labels if book.has_repeated_codes() else code_label
+    return lookup(F.col(book.name), book).alias(type_column(book.name))
+
+
+@per_context
+def age_band(spec: ScoringSpec):
+    return band_label(F.col("age"), spec.band_scheme(spec.age_scale))
+
+
 def with_age_group(df: DataFrame, spec: ScoringSpec, column: str = "age") -> DataFrame:
     """Add ``age_group``: the age band of ``column``."""
+    if column == "age":
+        return df.withColumn("age_group", age_band(spec))
     return df.withColumn("age_group", band_label(F.col(column), spec.band_scheme(spec.age_scale)))

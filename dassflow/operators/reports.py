@@ -9,6 +9,11 @@ result rows; there is no join with an order table.
 Several reports can be computed in one pass: every row is expanded into one
 ``(dimension, category, position)`` entry per report before the map-side
 partial aggregation, which keeps the shuffle at one row per group per task.
+
+A report has as many rows as its categories (a few dozen at most), so the
+aggregated rows are gathered into one partition and sorted there
+(``in_order``) instead of range-partitioning them, which would cost a
+sampling job.
 """
 
 from __future__ import annotations
@@ -84,6 +89,11 @@ def demographic_dimensions(spec: ScoringSpec, decode: DecodeSpec, education_null
     return [dims[d] for d in DEMOGRAPHIC_DIMENSIONS]
 
 
+def in_order(aggregated: DataFrame, *keys: str) -> DataFrame:
+    """Sort a report's few aggregated rows in a single partition."""
+    return aggregated.coalesce(1).sortWithinPartitions(*keys)
+
+
 def ordered_counts(df: DataFrame, dim: Dimension, count_name: str = "count") -> DataFrame:
     """Rows per category, in position order: ``<column>, <count_name>, position``."""
     pos = dim.position()
@@ -92,7 +102,7 @@ def ordered_counts(df: DataFrame, dim: Dimension, count_name: str = "count") ->
         .groupBy(F.col(dim.column), pos.alias("position"))
         .agg(F.count(F.lit(1)).alias(count_name))
         .select(dim.column, count_name, "position")
-        .orderBy("position")
+        .transform(in_order, "position")
     )
 
 
@@ -103,7 +113,7 @@ def ordered_means(df: DataFrame, dim: Dimension, columns: list[str]) -> DataFram
         df.where(pos.isNotNull())
         .groupBy(F.col(dim.column), pos.alias("position"))
         .agg(*[F.avg(c).alias(f"avg_{c}") for c in columns])
-        .orderBy("position")
+        .transform(in_order, "position")
     )
 
 
@@ -132,7 +142,7 @@ def long_report(
     return (
         expanded.groupBy(dimension_name, "dim_order", "category", "position")
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"avg_{c}") for c in columns])
-        .orderBy("dim_order", "position")
+        .transform(in_order, "dim_order", "position")
         .drop("dim_order")
     )
 
@@ -154,7 +164,7 @@ def means_by_source(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
         .groupBy(F.col("source").alias("position"), label.alias("source_label"))
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"avg_{c}") for c in cols])
         .select("source_label", F.col("position").cast("int"), "n", *[f"avg_{c}" for c in cols])
-        .orderBy("position")
+        .transform(in_order, "position")
     )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
+from pyspark import SparkContext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +59,25 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def per_context(builder):
+    """Remember what ``builder`` returns for its (hashable) arguments within one Spark context.
+
+    Column expressions built from a specification are plain, unresolved
+    expressions; building them once per context instead of once per query
+    saves thousands of calls from Python into the JVM.
+    """
+    built: dict[tuple, object] = {}
+
+    @functools.wraps(builder)
+    def cached(*args):
+        context = SparkContext._active_spark_context
+        if context is None:
+            return builder(*args)
+        key = (context.applicationId, args)
+        if key not in built:
+            built[key] = builder(*args)
+        return built[key]
+
+    return cached
