@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dassflow.functions.timeparts import utc_text
+from dassflow.runtime import per_context
 
 # Row layout shared by the current copy, exports and the merged table.
 LIST_COLUMNS = {
@@ -42,7 +43,8 @@ def wide_columns() -> list[str]:
     return cols + list(TAIL_COLUMNS)
 
 
-def as_lists(df: DataFrame) -> list[Column]:
+@per_context
+def as_lists() -> list[Column]:
     """Pack the wide item columns into ``answers``, ``shown_at``, ``elapsed_ms`` and ``tipi``."""
     out = [
         F.array(*[F.col(f"Q{j}{suffix}") for j in range(1, ITEM_COUNT + 1)]).alias(name)
@@ -71,7 +73,7 @@ def current_responses(responses: DataFrame) -> DataFrame:
     """
     latest = latest_versions(responses).withColumnRenamed("latest", "loaded_at")
     current = responses.join(latest, ["response_id", "loaded_at"]).distinct()
-    return current.select("response_id", "submitted_at", "loaded_at", *as_lists(current), "versions")
+    return current.select("response_id", "submitted_at", "loaded_at", *as_lists(), "versions")
 
 
 def _text(c: Column, dtype: str) -> Column:
@@ -91,9 +93,7 @@ def revision_diffs(responses: DataFrame) -> DataFrame:
     revised = latest_versions(responses).where(F.col("versions") > 1).select("response_id")
     fields = ["submitted_at"] + wide_columns()
     types = dict(responses.dtypes)
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column"), _text(F.col(c), types[c]).alias("value")) for c in fields
-    ])
+    cells = _cells(tuple((c, types[c]) for c in fields))
     long = (
         responses.join(revised, "response_id", "left_semi")
         .select("response_id", "loaded_at", F.inline(cells))
@@ -111,6 +111,14 @@ def revision_diffs(responses: DataFrame) -> DataFrame:
     return paired.where(F.col("from_loaded_at").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+@per_context
+def _cells(typed_fields: tuple[tuple[str, str], ...]) -> Column:
+    """One ``(column, value as text)`` struct per field."""
+    return F.array(*[
+        F.struct(F.lit(c).alias("column"), _text(F.col(c), dtype).alias("value")) for c, dtype in typed_fields
+    ])
+
+
 def merge_exports(current: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per id of either side; an id's latest export row beats the working copy.
 

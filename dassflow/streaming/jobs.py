@@ -134,7 +134,7 @@ def current_responses_stream(stream: DataFrame, sink: str, checkpoint: str) -> S
     newest row per id across folders.
     """
     distinct = stream.dropDuplicates(["response_id", "loaded_at"])
-    rows = distinct.select("response_id", "loaded_at", F.struct("submitted_at", *versions.as_lists(distinct)).alias("row"))
+    rows = distinct.select("response_id", "loaded_at", F.struct("submitted_at", *versions.as_lists()).alias("row"))
     latest = rows.groupBy("response_id").agg(
         F.max_by("row", "loaded_at").alias("row"), F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("versions")
     )
