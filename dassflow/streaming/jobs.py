@@ -34,6 +34,7 @@ from dassflow.operators.decoding import decode_demographics, with_age_group
 from dassflow.operators.profiles import scale_entries
 from dassflow.operators.scoring import score_respondents
 from dassflow.sources import exports
+from dassflow.sources.files import write_new_table
 from dassflow.specs import BACKGROUND_COLUMNS, DecodeSpec, ScoringSpec
 
 # Ship this module's state function to Python workers by value, so workers
@@ -163,6 +164,16 @@ def read_current(spark: SparkSession, sink: str) -> DataFrame:
     return changes.join(newest, ["response_id", "batch"]).drop("batch")
 
 
+def compact_current(spark: SparkSession, sink: str, target: str) -> DataFrame:
+    """Write the resolved current table of ``sink`` as a new table at ``target``.
+
+    Readers can then use ``target`` plus only the change folders written
+    after it; the change folders themselves are left in place.
+    """
+    write_new_table(read_current(spark, sink), target)
+    return spark.read.parquet(target)
+
+
 def read_latest(spark: SparkSession, sink: str) -> DataFrame:
     """The output of the newest batch folder under ``sink``."""
     jvm = spark.sparkContext._jvm
