@@ -26,6 +26,7 @@ from dassflow.models.features import (
     split_side,
     usable,
 )
+from dassflow.operators.reports import in_order
 from dassflow.specs import BandScheme
 
 log = logging.getLogger(__name__)
@@ -85,12 +86,13 @@ def forest_errors(fitted: FittedForest) -> DataFrame:
     train_mean = both.where(F.col("split") == "train").agg(F.avg("label").alias("m"))
     mean_value = train_mean.first()["m"]
     label = F.col("label").cast("double")
-    return both.groupBy("split").agg(
+    errors = both.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg((label - F.col("prediction")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((label - F.lit(mean_value)) ** 2)).alias("mean_rmse"),
         F.stddev_pop(label).alias("label_std"),
-    ).orderBy(F.col("split").desc())
+    )
+    return in_order(errors, F.col("split").desc())
 
 
 def test_predictions(fitted: FittedForest) -> DataFrame:
@@ -115,7 +117,7 @@ def band_error(preds: DataFrame, bands: BandScheme) -> DataFrame:
     ).cast("int")
     counts = preds.groupBy(dist.alias("distance")).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy())
-    return counts.select("distance", "n", (F.col("n") / total).alias("share")).orderBy("distance")
+    return in_order(counts.select("distance", "n", (F.col("n") / total).alias("share")), "distance")
 
 
 def predict_rows(fitted: FittedForest, rows: DataFrame, bands: BandScheme, keys: list[str]) -> DataFrame:

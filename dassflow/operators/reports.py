@@ -89,7 +89,7 @@ def demographic_dimensions(spec: ScoringSpec, decode: DecodeSpec, education_null
     return [dims[d] for d in DEMOGRAPHIC_DIMENSIONS]
 
 
-def in_order(aggregated: DataFrame, *keys: str) -> DataFrame:
+def in_order(aggregated: DataFrame, *keys: str | Column) -> DataFrame:
     """Sort a report's few aggregated rows in a single partition."""
     return aggregated.coalesce(1).sortWithinPartitions(*keys)
 
