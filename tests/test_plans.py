@@ -41,3 +41,15 @@ def test_report_filter_and_aggregate_are_partial(spark, small):
     rows = score_respondents(tables.responses(spark, small), scoring)
     text = plan(severity_distribution(rows, scoring, "stress"))
     assert text.count("HashAggregate") >= 2  # partial before the shuffle, final after
+
+
+def test_broadcast_only_below_the_checked_size(spark):
+    from dassflow.runtime import small_side
+
+    side = spark.range(0, 50)
+
+    def hinted(df) -> bool:
+        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(small_side(side, limit=100))
+    assert not hinted(small_side(side, limit=10))
