@@ -1,5 +1,8 @@
 """The full survey report: scored and decoded tables, fourteen reports, model results.
 
+It also writes the fourteen reports as the original analysis computed them,
+so its published figures can be set beside the corrected ones.
+
 Scores are computed once and written; the decoded table is derived from the
 written scores and written too, and every report then reads the decoded
 Parquet table, which cuts the lineage and lets each report scan only the
@@ -46,6 +49,7 @@ def write_survey_report(spark: SparkSession, base: str, target: str) -> DataFram
     keep("stress_forest", forest.forest_errors(fitted))
     keep("feature_importances", forest.importances(fitted))
     keep("band_error", forest.band_error(forest.test_predictions(fitted), scoring.band_scheme("stress")))
+    keep("reports_as_coded", survey.reports_as_coded(spark, base))
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in outputs]
     return spark.createDataFrame(rows, "output string, path string, rows bigint")
 
