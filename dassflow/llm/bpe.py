@@ -35,6 +35,7 @@ split_any, split_latin = regex.compile(SPLIT_PATTERN).findall, re.compile(LATIN_
 
 NO_PAIR = np.int32(2**31 - 1)
 MATRIX_CELLS = 1 << 20
+DECODED_IDS = 1 << 19  # ids that are decoded at a time
 
 
 def split(text: str) -> list[str]:
@@ -158,11 +159,16 @@ class BytePairs:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; a null list has none."""
         ids = ids.fill_null([])
-        flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        data, size = gather(self.token_bytes, np.cumsum(self.token_size) - self.token_size, self.token_size, flat)
-        ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))
-        offsets = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], ends]).astype(np.int64)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+        ends = np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        start = np.cumsum(self.token_size) - self.token_size
+        parts, sizes = [], [np.zeros(1, np.int64)]
+        for k in range(0, len(flat), DECODED_IDS):
+            data, size = gather(self.token_bytes, start, self.token_size, flat[k : k + DECODED_IDS])
+            parts.append(data.tobytes())
+            sizes.append(size.astype(np.int32))
+        offsets = np.cumsum(np.concatenate(sizes))[np.concatenate([[0], ends]).astype(np.int64)]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(b"".join(parts))])
 
 
 @functools.lru_cache(maxsize=2)
