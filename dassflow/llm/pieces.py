@@ -14,10 +14,10 @@ import pyarrow as pa
 
 # Texts are taken in blocks of about this many characters, which bounds the
 # pieces held at once.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 # The memory for known pieces is emptied before a block once it holds this many.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 250_000
 
 
 class PieceIds(dict):
