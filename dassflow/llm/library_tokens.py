@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from dassflow.llm.pieces import PieceIds, id_lists
@@ -56,15 +55,15 @@ def word_ids(tokenizer_json: str) -> PieceIds:
     return PieceIds(tokenise)
 
 
-def library_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None = None) -> Callable[[Column], Column]:
-    """A function on text columns that gives the token ids, with ``end_id`` after each text."""
+def library_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None = None) -> Callable[[pa.Array], pa.Array]:
+    """A function for Python workers from texts to lists of token ids, with ``end_id`` after each text.
+
+    The tokenizer's file is read once here and sent to the executors.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         described = spark.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = word_ids(described.value)
-        for texts in batches:
-            yield id_lists(texts, split, known, end_id)
+    def encode(texts: pa.Array) -> pa.Array:
+        return id_lists(texts, split, word_ids(described.value), end_id)
 
     return encode

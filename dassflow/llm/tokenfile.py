@@ -25,7 +25,7 @@ import pyarrow as pa
 import pyarrow.fs
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SKIPPABLE_IDS, SKIPPABLE_TABLE = 0x184D2A50, 0x184D2A5E
@@ -34,6 +34,8 @@ HAS_CHECKSUMS = 0x80
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 NULL_ID = -(2**63)
 
+ENCODED_DOCS = 500  # documents that are encoded at a time
+
 MANIFEST = "file string, first_id long, n_docs long, n_ids long"
 
 
@@ -88,13 +90,14 @@ def read_documents(stream, wanted: set[int] | None = None) -> Iterator[tuple[int
         yield doc_id, np.frombuffer(raw, "<u4")
 
 
-def write_token_files(docs: DataFrame, encode: Callable[[Column], Column], folder: str) -> DataFrame:
+def write_token_files(docs: DataFrame, encode: Callable[[pa.Array], pa.Array], folder: str) -> DataFrame:
     """Write the encoded texts of ``docs`` (doc_id, text) under ``folder``; return the manifest.
 
     The manifest has one row for each file, in the order of the ids. Each task
     writes a file of its own name, and only files of tasks that ended well are
-    in the manifest, so a task that runs again does no harm. ``folder`` is a
-    path or URI that all executors reach.
+    in the manifest, so a task that runs again does no harm. ``encode`` turns
+    an array of texts into lists of ids, a few hundred at a time. ``folder`` is
+    a path or URI that all executors reach.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,12 +112,13 @@ def write_token_files(docs: DataFrame, encode: Callable[[Column], Column], folde
                 name = f"ids-{uuid.uuid4().hex}.zst"
                 stream = fs.open_output_stream(f"{base}/{name}", compression=None)
                 writer = TokenFileWriter(stream)
-            lists = batch.column("ids")
-            flat = lists.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), np.split(flat, ends[:-1])):
-                writer.add(doc_id, ids)
-            n_ids += len(flat)
+            for part in (batch.slice(k, ENCODED_DOCS) for k in range(0, batch.num_rows, ENCODED_DOCS)):
+                lists = encode(part.column("text"))
+                flat = lists.flatten().to_numpy(zero_copy_only=False)
+                ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), np.split(flat, ends[:-1])):
+                    writer.add(doc_id, ids)
+                n_ids += len(flat)
         if writer is not None:
             writer.close()
             stream.close()
@@ -125,7 +129,7 @@ def write_token_files(docs: DataFrame, encode: Callable[[Column], Column], folde
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    written = ordered.select("doc_id", encode(F.col("text")).alias("ids")).mapInArrow(write, MANIFEST).collect()
+    written = ordered.mapInArrow(write, MANIFEST).collect()
     return docs.sparkSession.createDataFrame(sorted(written, key=lambda row: row.first_id), MANIFEST)
 
 
