@@ -31,9 +31,9 @@ HASH_SEED = 42
 QUARTER_BITS = 16
 QUARTERS = 4
 
-# Fingerprints in a tile: a share of all, so that each is sent to a bounded
-# number of tasks, within what a task can hold.
-TILE_SHARE, LEAST_TILE, LARGEST_TILE = 64, 16_384, 4_000_000
+# Fingerprints in a tile: a fixed share of all, so that each is sent to as many
+# tasks at every size, up to what a task can hold.
+TILE_SHARE, LARGEST_TILE = 32, 4_000_000
 
 # Cells of one comparison matrix.
 MATRIX_CELLS = 1 << 21
@@ -135,7 +135,7 @@ def tiles(distinct: DataFrame) -> tuple[dict[int, tuple[int, int]], np.ndarray]:
     The driver reads one row for each of at most 17^4 cells, whatever the number of fingerprints.
     """
     cells = sorted((row.cell, row.n) for row in distinct.groupBy(cell_of(F.col("fp")).alias("cell")).agg(F.count("*").alias("n")).collect())
-    room = min(LARGEST_TILE, max(LEAST_TILE, sum(n for _, n in cells) // TILE_SHARE))
+    room = min(LARGEST_TILE, 1 + sum(n for _, n in cells) // TILE_SHARE)
     place, bounds, held = {}, [], room
     for cell, n in cells:
         counts = [cell // (QUARTER_BITS + 1) ** k % (QUARTER_BITS + 1) for k in reversed(range(QUARTERS))]
