@@ -9,6 +9,8 @@ checked before it is broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -53,13 +55,6 @@ class ForestSpec:
         return self.max_bins - 1
 
 
-# Settings of the registered short-form forests. Depth 10 instead of 14:
-# measured on 50,000 training rows it fits three times faster, keeps about
-# a sixth of the tree nodes on the driver and predicts held-out rows better
-# (test RMSE 6.95 against 7.24).
-SHORT_FORM_DEPTH = 10
-
-
 def model_input(responses: DataFrame, spec: ScoringSpec, target: str = "stress_score", keys=("response_id", "loaded_at")) -> DataFrame:
     """The 27 predictors (country as stored) and ``label`` = ``target``, one row per scored row."""
     background = [c for c in PREDICTOR_COLUMNS if c not in SHORT_FORM_ITEMS and c not in spec.trait_columns()]
@@ -77,13 +72,15 @@ def model_input(responses: DataFrame, spec: ScoringSpec, target: str = "stress_s
     )
 
 
-def usable(df: DataFrame) -> Column:
-    """True when the label and every predictor but the country are present."""
-    cond = F.col("label").isNotNull()
-    for c in PREDICTOR_COLUMNS:
-        if c not in CATEGORICAL.values():
-            cond = cond & F.col(c).isNotNull()
-    return cond
+def has_predictors() -> Column:
+    """True when every predictor but the country is present."""
+    needed = [c for c in PREDICTOR_COLUMNS if c not in CATEGORICAL.values()]
+    return reduce(and_, (F.col(c).isNotNull() for c in needed))
+
+
+def usable() -> Column:
+    """True for rows to learn from: those that have the label and the predictors."""
+    return F.col("label").isNotNull() & has_predictors()
 
 
 def country_index(rows: DataFrame, max_categories: int | None = None) -> DataFrame:
@@ -138,7 +135,7 @@ def feature_vectors(rows: DataFrame, index: DataFrame, keys=("response_id", "loa
 
 def assembled(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Usable rows with the ``features`` vector and its slot metadata."""
-    return assembler().transform(apply_country_index(rows.where(usable(rows)), index))
+    return assembler().transform(apply_country_index(rows.where(usable()), index))
 
 
 def feature_slots(vectors: DataFrame, column: str = "features") -> DataFrame:

@@ -2,13 +2,12 @@
 
 MLlib grows the trees: executors build split histograms over the binned
 training rows and the driver only keeps the trees themselves. The training
-rows are repartitioned when the input arrives in fewer partitions than the
-cluster has cores, so histogram building is spread over every executor.
+rows are dealt out by their keys into partitions of a fixed size, so histogram
+building is spread over the executors.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,13 +22,17 @@ from dassflow.models.features import (
     apply_country_index,
     assembler,
     country_index,
+    has_predictors,
     split_side,
     usable,
 )
 from dassflow.operators.reports import in_order
+from dassflow.runtime import fresh_path
 from dassflow.specs import BandScheme
 
-log = logging.getLogger(__name__)
+# Training rows in a partition. Trees sample rows by partition, so the number of
+# partitions depends on the rows alone and a seed gives one model on any cluster.
+PARTITION_ROWS = 10_000
 
 
 @dataclass
@@ -39,21 +42,24 @@ class FittedForest:
     train: DataFrame  # assembled training rows
     test: DataFrame  # assembled test rows
     left_out: int  # model-input rows dropped for a missing predictor or label
-
-
-def _spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    merged_codes: int  # country codes past the forest's categories, which share the index of unseen ones
 
 
 def fit_forest(rows: DataFrame, spec: ForestSpec) -> FittedForest:
-    """Split model-input rows by id, index countries on the training side, fit the forest."""
-    sided = rows.withColumn("split", split_side(spec.seed, spec.test_fraction))
-    counts = sided.groupBy(usable(sided).alias("ok")).count().collect()
-    left_out = sum(r["count"] for r in counts if not r["ok"])
-    log.info("forest for %s: %d rows left out for a missing predictor or label", spec.target, left_out)
-    good = sided.where(usable(sided))
-    index = country_index(good.where(F.col("split") == "train"), spec.max_categories)
+    """Split model-input rows by id, index countries on the training side, fit the forest.
+
+    The narrow model input is written once; everything after reads that table.
+    """
+    spark = rows.sparkSession
+    path = fresh_path(spark, "forest_input")
+    rows.withColumns({"split": split_side(spec.seed, spec.test_fraction), "usable": usable()}).write.parquet(path)
+    sided = spark.read.parquet(path)
+    counts = {(r["usable"], r["split"]): r["count"] for r in sided.groupBy("usable", "split").count().collect()}
+    good = sided.where("usable").drop("usable")
+    index_path = fresh_path(spark, "forest_countries")
+    country_index(good.where(F.col("split") == "train"), spec.max_categories).write.parquet(index_path)
+    index = spark.read.parquet(index_path)
+    codes = index.where("country is not null").count()
     assembled = assembler().transform(apply_country_index(good, index))
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
@@ -67,12 +73,19 @@ def fit_forest(rows: DataFrame, spec: ForestSpec) -> FittedForest:
     )
     # Tree growing reads its input several times (split candidates, binning);
     # keep the narrow vectors for the fit and release them afterwards.
-    inputs = _spread(train.select("features", F.col("label").cast("double"))).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = 1 + counts.get((True, "train"), 0) // PARTITION_ROWS
+    inputs = (
+        train.repartition(parts, "response_id", "loaded_at")
+        .sortWithinPartitions("response_id", "loaded_at")
+        .select("features", F.col("label").cast("double"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         model = forest.fit(inputs)
     finally:
         inputs.unpersist()
-    return FittedForest(model, index, train, test, left_out)
+    left_out = sum(n for (ok, _), n in counts.items() if not ok)
+    return FittedForest(model, index, train, test, left_out, max(0, codes - spec.max_categories))
 
 
 def predictions(fitted: FittedForest, side: str = "test") -> DataFrame:
@@ -122,6 +135,6 @@ def band_error(preds: DataFrame, bands: BandScheme) -> DataFrame:
 
 def predict_rows(fitted: FittedForest, rows: DataFrame, bands: BandScheme, keys: list[str]) -> DataFrame:
     """Predict the score and its band for new model-input rows with usable predictors."""
-    indexed = apply_country_index(rows.where(usable(rows)), fitted.index)
+    indexed = apply_country_index(rows.where(has_predictors()), fitted.index)
     out = fitted.model.transform(assembler().transform(indexed))
     return out.select(*keys, "prediction", band_label(F.col("prediction"), bands).alias("predicted_band"))

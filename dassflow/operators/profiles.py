@@ -209,8 +209,7 @@ def approx_distinct_countries(responses: DataFrame, lg_k: int = 14) -> DataFrame
     count is small; a rollup adds the overall row (year NULL) in the same pass.
     """
     sketches = (
-        responses.where(F.col("country").isNotNull())
-        .rollup(utc_year(F.col("submitted_at")).alias("year"))
+        responses.rollup(utc_year(F.col("submitted_at")).alias("year"))
         .agg(F.hll_sketch_agg("country", lg_k).alias("sketch"))
     )
     return sketches.select(

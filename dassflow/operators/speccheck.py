@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dassflow.sources import tables
+from dassflow.specs import SCALE_ORDER, TRAIT_ORDER, DecodeSpec, ScoringSpec
 
 # Items each DASS scale must hold, and the expected item count per instrument.
 DASS_ITEMS = [f"Q{j}A" for j in range(1, 43)]
-SCALE_SIZES = {"DASS": 14, "TIPI": 2}
+# Items of every distress scale and every trait.
+SCALE_SIZES = {**dict.fromkeys(SCALE_ORDER, 14), **dict.fromkeys(TRAIT_ORDER, 2)}
 
 PROBLEM_SCHEMA = "table string, name string, detail string, problem string"
 
@@ -28,7 +30,7 @@ def _problem(df: DataFrame, table: str, name, detail, problem: str) -> DataFrame
 
 
 def codebook_problems(codebooks: DataFrame) -> DataFrame:
-    books = codebooks.select("codebook", "code", "label").distinct()
+    books = codebooks.select("codebook", "code", "label")
     codes = books.groupBy("codebook", "code").count().where("count > 1")
     labels = books.groupBy("codebook", "label").agg(F.count_distinct("code").alias("n")).where("n > 1")
     return _problem(codes, "codebooks", "codebook", F.col("code"), "repeated_code").unionByName(
@@ -37,27 +39,22 @@ def codebook_problems(codebooks: DataFrame) -> DataFrame:
 
 
 def item_problems(scale_items: DataFrame) -> DataFrame:
+    """Items that no distress scale has, or that stand in the key more than once, and scales of a wrong size.
+
+    A missing item is reported under its instrument, since no scale names it.
+    """
     spark = scale_items.sparkSession
-    items = scale_items.select("instrument", "scale", "item", "reversed", "min_value", "max_value").distinct()
-    repeated = items.groupBy("instrument", "item").count().where("count > 1")
+    times = F.count(F.lit(1)).over(Window.partitionBy("item"))
+    repeated = scale_items.select("scale", "item", times.alias("times")).where("times > 1").distinct()
     expected = spark.createDataFrame([(i,) for i in DASS_ITEMS], "item string")
-    dass_counts = items.where(F.col("instrument") == "DASS").groupBy("item").count()
-    not_once = (
-        expected.join(dass_counts, "item", "full")
-        .where(F.coalesce(F.col("count"), F.lit(0)) != 1)
-        .withColumn("instrument", F.lit("DASS"))
-    )
-    sizes = F.create_map(*[x for k, v in SCALE_SIZES.items() for x in (F.lit(k), F.lit(v))])
-    scale_sizes = (
-        items.groupBy("instrument", "scale")
-        .agg(F.count_distinct("item").alias("n"))
-        .where(F.col("n") != F.try_element_at(sizes, F.col("instrument")))
-    )
+    missing = expected.join(scale_items.where(F.col("scale").isin(*SCALE_ORDER)), "item", "left_anti")
+    sizes = spark.createDataFrame(list(SCALE_SIZES.items()), "scale string, size int")
+    held = scale_items.groupBy("scale").agg(F.count_distinct("item").alias("n"))
+    wrong = sizes.join(held, "scale", "left").withColumn("n", F.coalesce("n", F.lit(0))).where("n != size")
     return (
-        _problem(repeated.where(F.col("instrument") != "DASS"), "scale_items", "instrument", F.col("item"), "item_not_once")
-        .unionByName(_problem(not_once, "scale_items", "instrument", F.col("item"), "item_not_once"))
-        .unionByName(_problem(scale_sizes, "scale_items", "scale", F.col("n"), "scale_size"))
-        .distinct()
+        _problem(repeated, "scale_items", "scale", F.col("item"), "item_not_once")
+        .unionByName(_problem(missing, "scale_items", F.lit("DASS"), F.col("item"), "item_not_once"))
+        .unionByName(_problem(wrong, "scale_items", "scale", F.col("n"), "scale_size"))
     )
 
 
@@ -102,6 +99,12 @@ class SpecificationError(ValueError):
 _CHECKED: set[tuple] = set()
 
 
+def checked_specs(spark: SparkSession, base: str) -> tuple[ScoringSpec, DecodeSpec]:
+    """The specifications of ``base``, refused while their tables have a problem."""
+    require_clean_specs(spark, base)
+    return tables.specs(spark, base)
+
+
 def require_clean_specs(spark: SparkSession, base: str) -> None:
     """Raise ``SpecificationError`` when the specification tables have a problem.
 
@@ -111,7 +114,7 @@ def require_clean_specs(spark: SparkSession, base: str) -> None:
     version = tables.spec_version(spark, base)
     if version in _CHECKED:
         return
-    found = spec_check(spark, base).limit(5).collect()
+    found = spec_check(spark, base).collect()
     if not found:
         _CHECKED.add(version)
     else:

@@ -15,7 +15,7 @@ from dassflow.models import features, forest
 from dassflow.plans import survey
 from dassflow.sources import exports, tables
 
-SHORT_FORM = features.ForestSpec(max_depth=features.SHORT_FORM_DEPTH)
+SHORT_FORM = features.ForestSpec()
 
 _FITTED: dict[tuple, forest.FittedForest] = {}
 
@@ -26,8 +26,9 @@ def _model_input(spark: SparkSession, base: str, target: str = "stress_score") -
 
 
 def fitted_forest(spark: SparkSession, base: str, spec: features.ForestSpec) -> forest.FittedForest:
-    """The forest for ``spec`` on ``base``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, base, spec)
+    """The forest for ``spec`` on ``base``, fitted once per session and version of the tables."""
+    version = tables.modification_times(spark, base, ("responses", *tables.SPEC_TABLES))
+    key = (spark.sparkContext.applicationId, base, version, spec)
     if key not in _FITTED:
         _FITTED[key] = forest.fit_forest(_model_input(spark, base, spec.target), spec)
     return _FITTED[key]
@@ -60,7 +61,7 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Side of every response id that has a usable feature row."""
     spec = SHORT_FORM
     rows = _model_input(spark, base)
-    ids = rows.where(features.usable(rows)).select("response_id").distinct()
+    ids = rows.where(features.usable()).select("response_id").distinct()
     return ids.select("response_id", features.split_side(spec.seed, spec.test_fraction).alias("split"))
 
 

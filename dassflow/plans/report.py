@@ -47,6 +47,8 @@ def write_survey_report(spark: SparkSession, base: str, target: str) -> DataFram
     keep("report_education", reports.means_by_codebook(decoded, scoring, decode, "education", null_first=True))
     fitted = models.fitted_forest(spark, base, models.SHORT_FORM)
     keep("stress_forest", forest.forest_errors(fitted))
+    inputs = [("rows_left_out", fitted.left_out), ("country_codes_merged", fitted.merged_codes)]
+    keep("stress_forest_inputs", spark.createDataFrame(inputs, "measure string, n bigint"))
     keep("feature_importances", forest.importances(fitted))
     keep("band_error", forest.band_error(forest.test_predictions(fitted), scoring.band_scheme("stress")))
     keep("reports_as_coded", survey.reports_as_coded(spark, base))

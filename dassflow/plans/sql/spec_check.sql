@@ -1,32 +1,27 @@
-WITH books AS (SELECT DISTINCT codebook, code, label FROM codebooks),
-items AS (SELECT DISTINCT instrument, scale, item, reversed, min_value, max_value FROM scale_items),
-bands AS (
-  SELECT DISTINCT scale, band, position, lo, hi FROM score_bands
-),
-ordered AS (
+WITH ordered AS (
   SELECT *, lag(hi) OVER (PARTITION BY scale ORDER BY position) AS prev_hi,
     row_number() OVER (PARTITION BY scale ORDER BY position) AS rn,
     count(*) OVER (PARTITION BY scale) AS cnt
-  FROM bands
+  FROM (SELECT DISTINCT scale, band, position, lo, hi FROM score_bands)
 ),
-dass_items AS (SELECT 'Q' || CAST(j AS VARCHAR) || 'A' AS item FROM range(1, 43) AS t(j)),
-dass_counts AS (
-  SELECT d.item, count(i.item) AS n FROM dass_items d
-  LEFT JOIN items i ON i.item = d.item AND i.instrument = 'DASS' GROUP BY d.item
+sizes AS (
+  SELECT unnest(['depression', 'anxiety', 'stress', 'Extraversion', 'Agreeableness', 'Conscientiousness',
+    'Emotional_Stability', 'Openness_to_Experiences']) AS scale,
+    unnest([14, 14, 14, 2, 2, 2, 2, 2]) AS size
 )
 SELECT 'codebooks' AS "table", codebook AS name, CAST(code AS VARCHAR) AS detail, 'repeated_code' AS problem
-FROM books GROUP BY codebook, code HAVING count(*) > 1
+FROM codebooks GROUP BY codebook, code HAVING count(*) > 1
 UNION ALL
-SELECT 'codebooks', codebook, label, 'repeated_label' FROM books GROUP BY codebook, label HAVING count(DISTINCT code) > 1
+SELECT 'codebooks', codebook, label, 'repeated_label' FROM codebooks GROUP BY codebook, label HAVING count(DISTINCT code) > 1
 UNION ALL
-SELECT 'scale_items', 'DASS', item, 'item_not_once' FROM dass_counts WHERE n <> 1
+SELECT 'scale_items', 'DASS', item, 'item_not_once' FROM (SELECT 'Q' || CAST(j AS VARCHAR) || 'A' AS item FROM range(1, 43) AS t(j))
+WHERE item NOT IN (SELECT item FROM scale_items WHERE scale IN ('depression', 'anxiety', 'stress'))
 UNION ALL
-SELECT 'scale_items', instrument, item, 'item_not_once' FROM items WHERE instrument <> 'DASS'
-GROUP BY instrument, item HAVING count(*) > 1
+SELECT DISTINCT 'scale_items', scale, item, 'item_not_once' FROM scale_items
+WHERE item IN (SELECT item FROM scale_items GROUP BY item HAVING count(*) > 1)
 UNION ALL
-SELECT 'scale_items', scale, CAST(count(DISTINCT item) AS VARCHAR), 'scale_size' FROM items
-GROUP BY instrument, scale
-HAVING count(DISTINCT item) <> CASE instrument WHEN 'DASS' THEN 14 WHEN 'TIPI' THEN 2 END
+SELECT 'scale_items', s.scale, CAST(count(DISTINCT i.item) AS VARCHAR), 'scale_size'
+FROM sizes s LEFT JOIN scale_items i ON i.scale = s.scale GROUP BY s.scale, s.size HAVING count(DISTINCT i.item) <> s.size
 UNION ALL
 SELECT 'score_bands', scale, band, 'band_gap' FROM ordered
 WHERE (rn = 1 AND lo <> 0) OR (rn > 1 AND lo IS DISTINCT FROM prev_hi) OR (rn < cnt AND hi IS NULL)

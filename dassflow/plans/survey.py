@@ -8,7 +8,7 @@ from dassflow.operators import profiles, reports
 from dassflow.operators.decoding import decode_demographics as decode_rows
 from dassflow.operators.decoding import with_age_group
 from dassflow.operators.scoring import score_respondents as score_rows
-from dassflow.operators.speccheck import require_clean_specs
+from dassflow.operators.speccheck import checked_specs
 from dassflow.runtime import fresh_path
 from dassflow.sources import tables
 from dassflow.sources.files import write_new_table
@@ -17,8 +17,7 @@ from dassflow.specs import DecodeSpec, ScoringSpec, as_coded_decode_spec, as_cod
 
 def load(spark: SparkSession, base: str) -> tuple[DataFrame, ScoringSpec, DecodeSpec]:
     """Responses plus the checked scoring key and codebooks of ``base``."""
-    require_clean_specs(spark, base)
-    scoring, decode = tables.specs(spark, base)
+    scoring, decode = checked_specs(spark, base)
     return tables.responses(spark, base), scoring, decode
 
 
@@ -53,7 +52,7 @@ def decode_demographics(spark: SparkSession, base: str) -> DataFrame:
 
 def score_respondents_as_coded(spark: SparkSession, base: str) -> DataFrame:
     """The original analysis's arithmetic: no range checks, catch-all bands, its codebooks."""
-    published = tables.specs(spark, base)[1]
+    published = checked_specs(spark, base)[1]
     scoring, decode = as_coded_scoring_spec(), as_coded_decode_spec(published)
     rows = score_rows(tables.responses(spark, base), scoring)
     return with_age_group(decode_rows(rows, decode), scoring)
@@ -61,7 +60,7 @@ def score_respondents_as_coded(spark: SparkSession, base: str) -> DataFrame:
 
 def reports_as_coded(spark: SparkSession, base: str) -> DataFrame:
     """The fourteen published reports recomputed with the original arithmetic."""
-    published = tables.specs(spark, base)[1]
+    published = checked_specs(spark, base)[1]
     scoring, decode = as_coded_scoring_spec(), as_coded_decode_spec(published)
     rows = score_rows(tables.responses(spark, base), scoring)
     dec = with_age_group(decode_rows(rows, decode), scoring)

@@ -8,6 +8,10 @@ from pyspark.sql.types import StructType
 from dassflow.runtime import path_exists
 
 
+# Stands for NULL while reading, so that a quoted empty field stays an empty string.
+NOT_IN_TEXT = "\x00"
+
+
 def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``; refuse when the path already exists."""
     if path_exists(df.sparkSession, path):
@@ -25,7 +29,7 @@ def read_delimited(
     sep: str = "\t",
     header: bool = True,
 ) -> DataFrame:
-    """Read delimited text; empty fields are NULL and malformed values fail the read.
+    """Read delimited text; bare empty fields are NULL, quoted ones empty strings, and malformed values fail the read.
 
     Fields holding the separator, quotes or line breaks are double-quoted, as
     ``write_delimited`` writes them; white space is kept exactly. With a schema
@@ -36,7 +40,8 @@ def read_delimited(
         spark.read.option("sep", sep)
         .option("header", header)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        .option("nullValue", NOT_IN_TEXT)
+        .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)

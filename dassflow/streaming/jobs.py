@@ -17,15 +17,9 @@ point neither loses nor repeats a row:
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from dassflow.functions.timeparts import utc_month_close, utc_month_start
@@ -37,10 +31,6 @@ from dassflow.sources import exports
 from dassflow.sources.files import write_new_table
 from dassflow.specs import BACKGROUND_COLUMNS, DecodeSpec, ScoringSpec
 
-# Ship this module's state function to Python workers by value, so workers
-# need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Days a calendar month stays open for late loads after it ends.
 MONTH_GRACE_DAYS = 30
 
@@ -226,86 +216,52 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def monthly_band_counts_stream(
-    stream: DataFrame,
-    scoring: ScoringSpec,
-    sink: str,
-    late_sink: str,
-    checkpoint: str,
-    processing_time: str | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Rows per calendar month and band, each month emitted once when it closes.
+    stream: DataFrame, scoring: ScoringSpec, sink: str, late_sink: str, checkpoint: str
+) -> StreamingQuery:
+    """Rows per calendar month and band for every month that has closed.
 
     A row is late when it is loaded after its month has closed; late rows are
-    counted in a side output and never enter the counts. The stream's event
-    time is ``loaded_at`` with a zero-delay watermark; each (month, scale,
-    band) group keeps its count in state and is emitted by an event-time
-    timeout at the month's closing instant. Spark fires that timeout in the
-    first batch after the watermark passes it. An ``availableNow`` run stops
-    before that batch, so a month whose closing load came in its last batch
-    waits for a later run; with ``processing_time`` the query keeps running
-    and emits such months in the next, data-less, batch.
+    counted in a side output and never enter the counts. Rows are counted per
+    month and combination of bands, a few hundred groups a month, so the state
+    stays small without a watermark and no row is dropped for the order in
+    which its file arrives. A month appears in the output of the batch that
+    first sees a row loaded after its close, and in each one after that.
     """
-    scored = score_respondents(stream, scoring)
-    # Every row, late or not, advances the event-time clock.
-    with_month = scored.withWatermark("loaded_at", "0 seconds").select(
-        "loaded_at",
-        utc_month_start(F.col("submitted_at")).alias("month_start"),
-        utc_month_close(F.col("submitted_at"), MONTH_GRACE_DAYS).alias("close_at"),
-        F.inline(scale_entries(scoring)),
-    )
-    on_time = (
-        with_month.where((F.col("loaded_at") <= F.col("close_at")) & F.col("band").isNotNull())
-        .select("loaded_at", "month_start", "scale", "band", "band_position", F.unix_millis("close_at").alias("close_ms"))
-    )
-    late = with_month.where(F.col("loaded_at") > F.col("close_at"))
-
+    close_at = utc_month_close(F.col("submitted_at"), MONTH_GRACE_DAYS)
+    bands = F.transform(scale_entries(scoring), lambda s: F.struct(s["scale"], s["band"], s["band_position"]))
     counted = (
-        on_time.groupBy("month_start", "scale", "band", "band_position")
-        .applyInPandasWithState(
-            _count_until_close,
-            outputStructType="month_start timestamp, scale string, band string, band_position int, n long",
-            stateStructType="n long, close_ms long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        score_respondents(stream, scoring)
+        .groupBy(
+            utc_month_start(F.col("submitted_at")).alias("month_start"),
+            close_at.alias("close_at"),
+            F.coalesce(F.col("loaded_at") > close_at, F.lit(False)).alias("late"),
+            bands.alias("bands"),
         )
+        .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded"))
     )
-    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    months = (
-        counted.writeStream.option("checkpointLocation", f"{checkpoint}/months")
-        .foreachBatch(_per_batch(sink))
-        .trigger(**trigger)
-        .start()
-    )
-    late_counts = late.select(F.lit("late_rows").alias("metric"), "loaded_at").groupBy("metric").agg(
-        F.count(F.lit(1)).alias("late_rows")
-    )
-    side = (
-        late_counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint}/late")
-        .foreachBatch(_per_batch(late_sink))
-        .trigger(**trigger)
+
+    def write(groups: DataFrame, batch_id: int) -> None:
+        groups = groups.persist()
+        clock = groups.agg(F.max("last_loaded")).first()[0]
+        closed = groups.where(~F.col("late") & (F.col("close_at") < F.lit(clock)))
+        months = (
+            closed.select("month_start", "n", F.inline("bands").alias("scale", "band", "band_position"))
+            .where("band is not null")
+            .groupBy("month_start", "scale", "band", "band_position")
+            .agg(F.sum("n").alias("n"))
+        )
+        months.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        late = groups.agg(F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).alias("late_rows"))
+        late.write.mode("overwrite").parquet(f"{late_sink}/batch={batch_id}")
+        groups.unpersist()
+
+    return (
+        counted.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
         .start()
     )
-    return months, side
-
-
-def _count_until_close(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    month_start, scale, band, position = key
-    if state.hasTimedOut:
-        n, _ = state.get
-        state.remove()
-        yield pd.DataFrame({
-            "month_start": [month_start], "scale": [scale], "band": [band],
-            "band_position": [position], "n": [int(n)],
-        })
-        return
-    n, close_ms = state.get if state.exists else (0, None)
-    for pdf in batches:
-        n += len(pdf)
-        if close_ms is None and len(pdf):
-            close_ms = int(pdf["close_ms"].iloc[0])
-    state.update((n, close_ms))
-    state.setTimeoutTimestamp(close_ms)
 
 
 def run_all(*queries: StreamingQuery) -> None:

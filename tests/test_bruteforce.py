@@ -70,7 +70,7 @@ def test_approx_distinct_countries_bound(spark, request, folder):
         year: n
         for year, n in duck(base).sql(
             "SELECT year(timezone('UTC', submitted_at)), count(DISTINCT country) FROM responses "
-            "WHERE country IS NOT NULL GROUP BY ROLLUP (1)"
+            "GROUP BY ROLLUP (1)"
         ).fetchall()
     }
     got = {r.year: r.n_countries for r in survey.approx_distinct_countries(spark, base).collect()}

@@ -52,3 +52,10 @@ def test_hand_written_file_keeps_commas_and_rejects_tokens(spark):
     assert [(r.age, r.major) for r in rows] == [(21, "Law, Politics"), (None, None)]
     with pytest.raises(Exception, match="(?i)malformed|parse|cast|FAILFAST"):
         read_delimited(spark, bad, schema="age int, major string").collect()
+
+
+def test_empty_strings_and_nulls_stay_apart(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="dassflow-empty-"), "table")
+    rows = [(1, ""), (2, None), (3, "a")]
+    write_delimited(spark.createDataFrame(rows, "id int, text string"), target)
+    assert sorted(tuple(row) for row in read_delimited(spark, target, schema="id int, text string").collect()) == rows

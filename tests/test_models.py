@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dassflow.models import features, forest
 from dassflow.plans import models
+from dassflow.sources import tables
 
 
 def test_country_index_order_and_shared_slot(spark):
@@ -40,7 +41,7 @@ def test_split_is_seeded_disjoint_and_complete(spark, small):
     assert sorted(first.collect()) == sorted(second.collect())
     assert first.groupBy("response_id").count().where("count > 1").count() == 0
     usable = models.model_input(spark, small)
-    ids = usable.where(features.usable(usable)).select("response_id").distinct().count()
+    ids = usable.where(features.usable()).select("response_id").distinct().count()
     assert first.count() == ids
 
 
@@ -48,7 +49,7 @@ def test_forest_beats_mean_and_explains_itself(spark, small):
     errors = {r.split: r for r in models.stress_forest(spark, small).collect()}
     assert errors["test"].rmse < errors["test"].mean_rmse
     total = models.model_input(spark, small)
-    assert errors["train"].n + errors["test"].n == total.where(features.usable(total)).count()
+    assert errors["train"].n + errors["test"].n == total.where(features.usable()).count()
     weights = models.feature_importances(spark, small).collect()
     assert len(weights) == 27 and all(w.importance >= 0 for w in weights)
     assert sum(w.importance for w in weights) == pytest.approx(1.0, abs=1e-9)
@@ -79,8 +80,15 @@ def test_split_share_on_the_largest_table(spark):
 
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rows = models.model_input(spark, base)
-    usable = rows.where(features.usable(rows))
+    usable = rows.where(features.usable())
     sides = usable.join(models.train_test_split(spark, base), "response_id")
     total = sides.count()
     share = sides.where(F.col("split") == "test").count() / total
     assert total >= 10_000 and abs(share - 0.2) <= 0.02
+
+
+def test_exports_without_a_full_score_are_predicted(spark, small):
+    fitted = models.fitted_forest(spark, small, models.SHORT_FORM)
+    rows = models.model_input(spark, small).where(features.usable()).limit(20).withColumn("label", F.lit(None).cast("int"))
+    bands = tables.specs(spark, small)[0].band_scheme("stress")
+    assert forest.predict_rows(fitted, rows, bands, ["response_id"]).where("prediction is not null").count() == 20
