@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from dassflow.llm.sampling import bounded_sample
 
 UNKNOWN = "und"
-SAMPLE = 4_000
+SAMPLE = 2_400
 HASH_BITS = 12
 
 # Languages by family (ISO 639-1); one that is not listed is a family of its own.
@@ -70,10 +70,9 @@ def features(text: str | None) -> np.ndarray | None:
 
 
 def fit_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 200) -> np.ndarray:
-    """Weights and bias of a linear support vector machine (squared hinge loss) for labels -1 and 1."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
+    """Weights of a linear support vector machine (squared hinge loss) for labels -1 and 1."""
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))  # both sides weigh the same
-    y, share = y.astype(np.float32), share.astype(np.float32)
+    share = share.astype(np.float32)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     step = 1 / (4 + penalty)  # rows have length sqrt(2) at most
     for k in range(rounds):
@@ -126,9 +125,13 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     roles = spark.createDataFrame(roles, "lang string, one string, two string, side int")
 
     def train(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = [(features(text), side) for text, side in zip(rows["text"], rows["side"])]
-        x, y = zip(*[(x, side) for x, side in vectors if x is not None] or [(np.zeros(1 << HASH_BITS), 1)])
-        return pd.DataFrame({"one": [key[0]], "two": [key[1]], "weights": [fit_machine(np.array(x), np.array(y)).tolist()]})
+        x = np.zeros((len(rows), (1 << HASH_BITS) + 1), np.float32)
+        for row, text in zip(x, rows["text"]):
+            if (found := features(text)) is not None:
+                row[:-1] = found
+        x[:, -1] = 1  # for the bias
+        weights = fit_machine(x, rows["side"].to_numpy(np.float32))
+        return pd.DataFrame({"one": [key[0]], "two": [key[1]], "weights": [weights.tolist()]})
 
     sample = bounded_sample(known, "doc_id", "lang", max(20, SAMPLE // len(languages)))
     fitted = sample.join(F.broadcast(roles), "lang").groupBy("one", "two").applyInPandas(train, "one string, two string, weights array<double>")

@@ -48,7 +48,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch.column("text"):
                 seen.update(words_of(text.as_py()))
-                if len(seen) > 1_000_000:
+                if len(seen) > 400_000:
                     yield counted(seen)
                     seen = Counter()
         yield counted(seen)

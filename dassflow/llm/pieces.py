@@ -17,7 +17,7 @@ import pyarrow as pa
 BLOCK_CHARS = 1_000_000
 
 # The memory for known pieces is emptied before a block once it holds this many.
-KNOWN_PIECES = 250_000
+KNOWN_PIECES = 150_000
 
 
 class PieceIds(dict):

@@ -129,7 +129,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...]
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 seen[toxic].update(["", *terms_of(fold(text))])
-                if len(seen[0]) > 1_000_000:
+                if len(seen[0]) > 250_000:
                     yield from counted(seen)
                     seen = (Counter(), Counter())
         yield from counted(seen)
