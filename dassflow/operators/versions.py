@@ -6,8 +6,8 @@ window over the wide rows: a narrow aggregate picks the latest ``loaded_at``
 per id (partially aggregated map-side, so a hot id costs no more than a cold
 one), the wide rows are joined back on ``(response_id, loaded_at)``, and the
 remaining identical copies collapse in a ``distinct`` whose required
-clustering the join's partitioning already satisfies. Adaptive execution
-splits a skewed join partition.
+clustering the join's partitioning already satisfies. That clustering also
+keeps adaptive execution from splitting the copies of one version.
 """
 
 from __future__ import annotations
