@@ -97,6 +97,49 @@ def severity_by_demographic(decoded_with_age: DataFrame, spec: ScoringSpec, deco
     return agg.withColumn("share", F.col("n") / F.sum("n").over(w))
 
 
+def demographic_effect_sizes(decoded_with_age: DataFrame, spec: ScoringSpec, decode: DecodeSpec) -> DataFrame:
+    """Share of each distress score's variance that lies between the categories of every demographic variable.
+
+    Also names the categories with the highest and lowest mean; ties go to the
+    earlier report position. Rows without the label or the score are left out.
+    Exact sums per category are aggregated first, with all scores in one row.
+    """
+    dims = [Dimension(d.name, d.column, d.positions) for d in demographic_dimensions(spec, decode, education_null_first=False)]
+    cats = F.array(*[
+        F.struct(F.lit(d.name).alias("dimension"), F.col(d.column).cast("string").alias("category"), d.position().alias("position"))
+        for d in dims
+    ])
+    scores = spec.score_columns()
+    sums = (
+        decoded_with_age.select(F.inline(cats), *scores)
+        .where(F.col("category").isNotNull())
+        .groupBy("dimension", "category", "position")
+        .agg(*[f(c).alias(f"{name}_{c}") for c in scores for name, f in
+               {"n": F.count, "s": F.sum, "q": lambda c: F.sum(F.col(c).cast("long") * F.col(c))}.items()])
+    )
+    per_score = F.array(*[F.struct(F.lit(c).alias("score"), *[F.col(f"{x}_{c}").alias(x) for x in "nsq"]) for c in scores])
+    groups = sums.select("dimension", "category", "position", F.inline(per_score)).where("n > 0")
+    pair = Window.partitionBy("dimension", "score")
+    groups = groups.withColumns({"mean": F.col("s") / F.col("n"), "overall": F.sum("s").over(pair) / F.sum("n").over(pair)})
+    number = lambda c: F.sum(c).cast("decimal(19,0)")
+    spread = (number("n") * number("q") - number("s") * number("s")).cast("double") / F.sum("n")  # zero exactly if all scores agree
+    place = F.coalesce("position", F.lit(2**31 - 1))
+    found = groups.groupBy("dimension", "score").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).cast("int").alias("n_groups"),
+        F.try_divide(F.sum(F.col("n") * (F.col("mean") - F.col("overall")) ** 2), spread).alias("eta_squared"),
+        F.max(F.struct("mean", (-place).alias("place"), "category")).alias("highest"),
+        F.min(F.struct("mean", place.alias("place"), "category")).alias("lowest"),
+    )
+    grid = decoded_with_age.sparkSession.createDataFrame([(d.name, c) for d in dims for c in scores], "dimension string, score string")
+    return grid.join(found, ["dimension", "score"], "left").select(
+        "dimension", "score", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_groups", F.lit(0)).alias("n_groups"),
+        F.when(F.col("eta_squared") > 1, 1.0).otherwise(F.col("eta_squared")).alias("eta_squared"),
+        F.col("highest.category").alias("highest_category"), F.col("highest.mean").alias("highest_mean"),
+        F.col("lowest.category").alias("lowest_category"), F.col("lowest.mean").alias("lowest_mean"),
+    )
+
+
 def trait_histograms(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
     """Rows per trait and value (NULL is a value)."""
     entries = F.array(*[

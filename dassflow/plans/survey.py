@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dassflow.operators import profiles, reports
+from dassflow.operators import items, profiles, reports
 from dassflow.operators.decoding import decode_demographics as decode_rows
 from dassflow.operators.decoding import with_age_group
 from dassflow.operators.scoring import score_respondents as score_rows
@@ -214,6 +214,29 @@ def scores_by_source(spark: SparkSession, base: str) -> DataFrame:
     return reports.means_by_source(rows, scoring)
 
 
+def scale_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Cronbach's alpha of every scale and trait, and each item's part in it."""
+    responses, scoring, _ = load(spark, base)
+    return items.scale_reliability(responses, scoring)
+
+
+def response_attention(spark: SparkSession, base: str) -> DataFrame:
+    """Valid answers, longest run of one answer and unexplained time of every submission."""
+    return items.response_attention(tables.responses(spark, base))
+
+
+def best_three_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Every set of three distress items ranked by how well it predicts each distress score."""
+    responses, scoring, _ = load(spark, base)
+    return items.best_three_questions(responses, scoring)
+
+
+def demographic_effect_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each distress score every demographic variable explains."""
+    rows, scoring, decode = decoded(spark, base, age=True)
+    return profiles.demographic_effect_sizes(rows, scoring, decode)
+
+
 def severity_counts_total(spark: SparkSession, base: str) -> DataFrame:
     """Rows per scale and severity band."""
     rows, scoring, _ = scored(spark, base)
