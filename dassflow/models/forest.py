@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dassflow.functions.scoring import band_label, band_position
@@ -45,24 +45,33 @@ class FittedForest:
     merged_codes: int  # country codes past the forest's categories, which share the index of unseen ones
 
 
-def fit_forest(rows: DataFrame, spec: ForestSpec) -> FittedForest:
-    """Split model-input rows by id, index countries on the training side, fit the forest.
+def fit_forest(rows: DataFrame, spec: ForestSpec, side: Column | None = None, index: DataFrame | None = None) -> FittedForest:
+    """Split model-input rows, index countries, fit the forest.
 
-    The narrow model input is written once; everything after reads that table.
+    Rows are split by id and countries indexed on the training side, unless
+    ``side`` (``'train'`` or ``'test'``) or ``index`` say otherwise. The narrow
+    model input is written once; everything after reads that table.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, "forest_input")
-    rows.withColumns({"split": split_side(spec.seed, spec.test_fraction), "usable": usable()}).write.parquet(path)
+    side = split_side(spec.seed, spec.test_fraction) if side is None else side
+    rows.withColumns({"split": side, "usable": usable()}).write.parquet(path)
     sided = spark.read.parquet(path)
-    counts = {(r["usable"], r["split"]): r["count"] for r in sided.groupBy("usable", "split").count().collect()}
+    left_out = sided.where("not usable").count()
     good = sided.where("usable").drop("usable")
     index_path = fresh_path(spark, "forest_countries")
-    country_index(good.where(F.col("split") == "train"), spec.max_categories).write.parquet(index_path)
+    index = country_index(good.where(F.col("split") == "train"), spec.max_categories) if index is None else index
+    index.write.parquet(index_path)
     index = spark.read.parquet(index_path)
     codes = index.where("country is not null").count()
     assembled = assembler().transform(apply_country_index(good, index))
     train = assembled.where(F.col("split") == "train")
     test = assembled.where(F.col("split") == "test")
+    return FittedForest(grow(train, spec), index, train, test, left_out, max(0, codes - spec.max_categories))
+
+
+def grow(train: DataFrame, spec: ForestSpec) -> RandomForestRegressionModel:
+    """Fit the trees on assembled training rows."""
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -73,19 +82,16 @@ def fit_forest(rows: DataFrame, spec: ForestSpec) -> FittedForest:
     )
     # Tree growing reads its input several times (split candidates, binning);
     # keep the narrow vectors for the fit and release them afterwards.
-    parts = 1 + counts.get((True, "train"), 0) // PARTITION_ROWS
     inputs = (
-        train.repartition(parts, "response_id", "loaded_at")
+        train.repartition(1 + train.count() // PARTITION_ROWS, "response_id", "loaded_at")
         .sortWithinPartitions("response_id", "loaded_at")
         .select("features", F.col("label").cast("double"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        model = forest.fit(inputs)
+        return forest.fit(inputs)
     finally:
         inputs.unpersist()
-    left_out = sum(n for (ok, _), n in counts.items() if not ok)
-    return FittedForest(model, index, train, test, left_out, max(0, codes - spec.max_categories))
 
 
 def predictions(fitted: FittedForest, side: str = "test") -> DataFrame:

@@ -191,11 +191,14 @@ def all_demographic_reports(decoded_with_age: DataFrame, spec: ScoringSpec, deco
     return long_report(decoded_with_age, dims, report_columns(spec, background=False))
 
 
-def published_reports(scored: DataFrame, decoded_with_age: DataFrame, spec: ScoringSpec, decode: DecodeSpec) -> DataFrame:
+def published_reports(
+    scored: DataFrame, decoded_with_age: DataFrame, spec: ScoringSpec, decode: DecodeSpec, education_null_first: bool = False
+) -> DataFrame:
     """The fourteen reports of the original analysis as one long table.
 
     Distribution reports count the undecoded rows; all others use the decoded
-    rows. Groups with a NULL label are left out everywhere.
+    rows. Groups with a NULL label are left out, but for those without an
+    education if ``education_null_first`` is set.
     """
     cols = report_columns(spec, background=False)
     scales = [s.name for s in spec.dass_scales()]
@@ -206,7 +209,7 @@ def published_reports(scored: DataFrame, decoded_with_age: DataFrame, spec: Scor
         dimension_name="report",
     )
     means_dims = [_renamed(severity_dimension(spec, s), f"traits_by_{s}") for s in scales]
-    for d in demographic_dimensions(spec, decode, education_null_first=False):
+    for d in demographic_dimensions(spec, decode, education_null_first):
         means_dims.append(_renamed(d, f"report_{d.name}"))
     means = long_report(decoded_with_age, means_dims, cols, dimension_name="report")
     return dist.unionByName(means)

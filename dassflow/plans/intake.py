@@ -32,6 +32,22 @@ def load_exports(lines: DataFrame, target: str, quarantine: str) -> tuple[str, s
     return target, quarantine
 
 
+def load_export_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Load all tab-separated export files of ``folder`` into a new table at ``target``.
+
+    Rejected lines, and files whose header is not usable, go to
+    ``<target>_rejected`` with the file's name and the reason.
+    """
+    lines, rejected_files = exports.read_export_folder(spark, folder)
+    classified = exports.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_new_table(exports.typed_rows(classified).drop("line_no"), target)
+        write_new_table(exports.bad_lines(classified).drop("line_no").unionByName(rejected_files), f"{target}_rejected")
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(target)
+
+
 def export_lines_to_table(spark: SparkSession, base: str) -> DataFrame:
     """Parse the raw export lines into the working table; returns the written table."""
     target = fresh_path(spark, "exports")

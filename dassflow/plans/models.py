@@ -10,13 +10,19 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dassflow.models import features, forest
+from dassflow.operators.profiles import stress_baseline
 from dassflow.plans import survey
 from dassflow.sources import exports, tables
+from dassflow.specs import as_coded_scoring_spec
 
 SHORT_FORM = features.ForestSpec()
 
+# Settings that ``forest_tuning`` compares.
+TREE_COUNTS, DEPTHS = (7, 14), (6, 10, 14)
+
 _FITTED: dict[tuple, forest.FittedForest] = {}
 
 
@@ -104,3 +110,51 @@ def short_form_stress_predictions(spark: SparkSession, base: str) -> DataFrame:
     wide = exports.wide_rows(parsed)
     rows = features.model_input(wide, scoring, "stress_score", keys=("file_name", "line_no", "response_id"))
     return forest.predict_rows(fitted, rows, scoring.band_scheme("stress"), ["file_name", "line_no", "response_id"])
+
+
+def forest_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the stress forest for several tree counts and depths.
+
+    The training rows of ``stress_forest`` are split once more by id; its test
+    rows take no part.
+    """
+    rows = _model_input(spark, base)
+    training = rows.where(features.usable() & (features.split_side(SHORT_FORM.seed, SHORT_FORM.test_fraction) == "train"))
+    inner = replace(SHORT_FORM, seed=SHORT_FORM.seed + 1)  # another seed: another split
+    fitted, found = None, []
+    for trees in TREE_COUNTS:
+        for depth in DEPTHS:
+            spec = replace(inner, num_trees=trees, max_depth=depth)
+            fitted = replace(fitted, model=forest.grow(fitted.train, spec)) if fitted else forest.fit_forest(training, spec)
+            sides = {row.split: row for row in forest.forest_errors(fitted).collect()}
+            fit, held_out = sides["train"], sides["test"]
+            found.append((trees, depth, fit.n, held_out.n, fit.rmse, held_out.rmse, held_out.mean_rmse))
+    best = min(found, key=lambda row: (row[5], row[0], row[1]))
+    return spark.createDataFrame(
+        [(*row, row is best) for row in found],
+        "num_trees int, max_depth int, n_fit bigint, n_held_out bigint, fit_rmse double, held_out_rmse double, mean_rmse double, best boolean",
+    )
+
+
+def stress_model_as_coded(spark: SparkSession, base: str) -> DataFrame:
+    """The original analysis's stress baseline and forest errors, computed the way its code does.
+
+    Answers aren't checked, rows are split one by one, so that copies may
+    part, and countries are indexed over all rows, test rows included.
+    """
+    responses = tables.responses(spark, base)
+    rows = features.model_input(responses, as_coded_scoring_spec(), SHORT_FORM.target)
+    index = features.country_index(responses.select("country"))
+    codes = responses.agg(F.count_distinct("country")).first()[0]
+    spec = replace(SHORT_FORM, max_bins=max(SHORT_FORM.max_bins, codes + 1))
+    side = F.when(F.rand(spec.seed) < spec.test_fraction, "test").otherwise("train")
+    fitted = forest.fit_forest(rows, spec, side, index)
+    sides = {row.split: row for row in forest.forest_errors(fitted).collect()}
+    baseline = stress_baseline(rows, "label").withColumnRenamed("rmse", "baseline_rmse")
+    return baseline.withColumns({
+        "n_left_out": F.lit(fitted.left_out).cast("bigint"),
+        "n_train": F.lit(sides["train"].n).cast("bigint"),
+        "n_test": F.lit(sides["test"].n).cast("bigint"),
+        "train_rmse": F.lit(sides["train"].rmse),
+        "test_rmse": F.lit(sides["test"].rmse),
+    })

@@ -17,8 +17,9 @@ from dassflow.models import forest
 from dassflow.operators import reports
 from dassflow.operators.decoding import decode_demographics, with_age_group
 from dassflow.operators.scoring import score_respondents
-from dassflow.plans import models, survey
+from dassflow.plans import intake, models, survey
 from dassflow.runtime import fresh_path
+from dassflow.sources import exports, tables
 from dassflow.sources.files import write_new_table
 
 SCALES = ("depression", "anxiety", "stress")
@@ -59,3 +60,26 @@ def write_survey_report(spark: SparkSession, base: str, target: str) -> DataFram
 def full_survey_report(spark: SparkSession, base: str) -> DataFrame:
     """Run the full report into a fresh folder of the shared work area."""
     return write_survey_report(spark, base, fresh_path(spark, "survey_report"))
+
+
+def write_nightly_update(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Take new export lines into the working copy and bring all fourteen reports up to date, under ``target``.
+
+    Every submission counts once, in its newest version. Tables written:
+    ``exports``, ``exports_rejected``, ``responses`` (the merged working copy),
+    ``scored``, ``decoded`` and ``reports``, which is returned.
+    """
+    _, scoring, decode = survey.load(spark, base)
+    intake.load_exports(tables.response_lines(spark, base), f"{target}/exports", f"{target}/exports_rejected")
+    merged = intake.merge_into(intake.current_responses(spark, base), spark.read.parquet(f"{target}/exports"), f"{target}/responses")
+    write_new_table(score_respondents(exports.wide_rows(merged), scoring), f"{target}/scored")
+    scored = spark.read.parquet(f"{target}/scored")
+    write_new_table(with_age_group(decode_demographics(scored, decode), scoring), f"{target}/decoded")
+    decoded = spark.read.parquet(f"{target}/decoded")
+    write_new_table(reports.published_reports(scored, decoded, scoring, decode, education_null_first=True), f"{target}/reports")
+    return spark.read.parquet(f"{target}/reports")
+
+
+def nightly_survey_update(spark: SparkSession, base: str) -> DataFrame:
+    """Run the nightly update into a fresh folder of the shared work area."""
+    return write_nightly_update(spark, base, fresh_path(spark, "nightly_update"))

@@ -35,7 +35,7 @@ from dassflow.specs import BACKGROUND_COLUMNS, DecodeSpec, ScoringSpec
 MONTH_GRACE_DAYS = 30
 
 
-def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1_000) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
@@ -116,31 +116,17 @@ def demographic_reports_stream(
 
 
 def current_responses_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Latest version of every submission id, kept in the state store.
+    """Keep every version of every submission as it arrives, for ``read_current`` to resolve.
 
-    Identical copies are dropped by ``(response_id, loaded_at)``; the
-    aggregate keeps, per id, the row with the greatest ``loaded_at`` and the
-    number of distinct load times. Each batch writes only the ids it changed
-    (``update`` output) into its own folder; ``read_current`` resolves the
-    newest row per id across folders.
+    Each batch goes into its own folder, without the copies inside it. The
+    stream holds no state, however many submissions there are.
     """
-    distinct = stream.dropDuplicates(["response_id", "loaded_at"])
-    rows = distinct.select("response_id", "loaded_at", F.struct("submitted_at", *versions.as_lists()).alias("row"))
-    latest = rows.groupBy("response_id").agg(
-        F.max_by("row", "loaded_at").alias("row"), F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("versions")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "response_id", F.col("row.submitted_at").alias("submitted_at"), "loaded_at",
-            *[F.col(f"row.{c}").alias(c) for c in ("answers", "shown_at", "elapsed_ms", "tipi", *versions.TAIL_COLUMNS)],
-            "versions",
-        )
-        out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.dropDuplicates(["response_id", "loaded_at"]).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     return (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -148,17 +134,14 @@ def current_responses_stream(stream: DataFrame, sink: str, checkpoint: str) -> S
 
 
 def read_current(spark: SparkSession, sink: str) -> DataFrame:
-    """The current table from the change folders: per id, the row of its newest batch."""
-    changes = spark.read.parquet(sink)
-    newest = changes.groupBy("response_id").agg(F.max("batch").alias("batch"))
-    return changes.join(newest, ["response_id", "batch"]).drop("batch")
+    """The current table from the batch folders: the latest version of each id, as the batch job finds it."""
+    return versions.current_responses(spark.read.parquet(sink).drop("batch"))
 
 
 def compact_current(spark: SparkSession, sink: str, target: str) -> DataFrame:
     """Write the resolved current table of ``sink`` as a new table at ``target``.
 
-    Readers can then use ``target`` plus only the change folders written
-    after it; the change folders themselves are left in place.
+    The batch folders themselves are left in place.
     """
     write_new_table(read_current(spark, sink), target)
     return spark.read.parquet(target)

@@ -92,3 +92,18 @@ def test_exports_without_a_full_score_are_predicted(spark, small):
     rows = models.model_input(spark, small).where(features.usable()).limit(20).withColumn("label", F.lit(None).cast("int"))
     bands = tables.specs(spark, small)[0].band_scheme("stress")
     assert forest.predict_rows(fitted, rows, bands, ["response_id"]).where("prediction is not null").count() == 20
+
+
+def test_tuning_uses_only_training_rows(spark, medium):
+    found = models.forest_tuning(spark, medium).collect()
+    train = next(row for row in models.stress_forest(spark, medium).collect() if row.split == "train")
+    assert {(row.num_trees, row.max_depth) for row in found} == {(t, d) for t in models.TREE_COUNTS for d in models.DEPTHS}
+    assert {row.n_fit + row.n_held_out for row in found} == {train.n}
+    (best,) = [row for row in found if row.best]
+    assert best.held_out_rmse == min(row.held_out_rmse for row in found) < best.mean_rmse
+
+
+def test_original_model_accounts_for_every_row(spark, medium):
+    row = models.stress_model_as_coded(spark, medium).first()
+    assert row.n_train + row.n_test + row.n_left_out == tables.responses(spark, medium).count()
+    assert row.train_rmse < row.test_rmse < row.baseline_rmse
