@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dassflow.functions.timeparts import utc_month, utc_year
-from dassflow.operators.reports import Dimension, demographic_dimensions
-from dassflow.operators.scoring import severity_column, severity_label, severity_position
+from dassflow.operators.reports import Dimension, demographic_dimensions, severity_dimension
+from dassflow.operators.scoring import severity_column, severity_position
 from dassflow.specs import DecodeSpec, ScoringSpec
 
 
@@ -31,25 +31,11 @@ def scale_entries(spec: ScoringSpec) -> Column:
 
 
 def severity_crosstab(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
-    """Rows per combination of the three severity bands, with band positions.
-
-    Rows are first counted per combination of the three integer scores (at
-    most 43 x 43 x 43 groups); bands and positions are derived from those
-    few aggregated rows and summed per band combination.
-    """
-    scales = spec.dass_scales()
-    labels = [severity_column(s.name) for s in scales]
-    cond = None
-    for c in labels:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    per_score = scored.where(cond).groupBy(*[s.output for s in scales]).agg(F.count(F.lit(1)).alias("n"))
-    banded = per_score.select(
-        *[severity_label(spec, s.name).alias(severity_column(s.name)) for s in scales],
-        *[severity_position(spec, s.name).alias(f"{s.name}_position") for s in scales],
-        "n",
-    )
-    keys = labels + [f"{s.name}_position" for s in scales]
-    return banded.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+    """Rows per combination of the three severity bands, with band positions."""
+    scales = [s.name for s in spec.dass_scales()]
+    labels = [severity_column(s) for s in scales]
+    counts = scored.select(*labels).dropna().groupBy(*labels).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(*labels, *[severity_dimension(spec, s).position().alias(f"{s}_position") for s in scales], "n")
 
 
 def monthly_severity_counts(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
@@ -75,23 +61,25 @@ def band_counts(scored: DataFrame, spec: ScoringSpec) -> DataFrame:
 def severity_by_demographic(decoded_with_age: DataFrame, spec: ScoringSpec, decode: DecodeSpec) -> DataFrame:
     """Share of each band within every demographic category, per scale.
 
-    Counts are aggregated first (a few thousand groups); the per-category
-    totals come from a window over those aggregated rows only.
+    Rows are counted per category and combination of the three bands; only
+    these counts are expanded into scales and added up to totals.
     """
-    dims = [Dimension(d.name, d.column) for d in demographic_dimensions(spec, decode)]
     cats = F.array(*[
         F.struct(F.lit(d.name).alias("dimension"), F.col(d.column).cast("string").alias("category"))
-        for d in dims
+        for d in demographic_dimensions(spec, decode)
+    ])
+    scales = [s.name for s in spec.dass_scales()]
+    labels = [severity_column(s) for s in scales]
+    counts = decoded_with_age.select(F.inline(cats), *labels).groupBy("dimension", "category", *labels).agg(F.count(F.lit(1)).alias("n"))
+    bands = F.array(*[
+        F.struct(F.lit(s).alias("scale"), F.col(severity_column(s)).alias("band"), severity_dimension(spec, s).position().alias("band_position"))
+        for s in scales
     ])
-    expanded = decoded_with_age.select(
-        F.inline(cats),
-        *[F.col(s.output) for s in spec.dass_scales()],
-        *[F.col(severity_column(s.name)) for s in spec.dass_scales()],
-    ).select("dimension", "category", F.inline(scale_entries(spec)))
     agg = (
-        expanded.where(F.col("band").isNotNull())
+        counts.select("dimension", "category", "n", F.inline(bands))
+        .where(F.col("band").isNotNull())
         .groupBy("dimension", "category", "scale", "band", "band_position")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     w = Window.partitionBy("dimension", "category", "scale")
     return agg.withColumn("share", F.col("n") / F.sum("n").over(w))
