@@ -7,10 +7,11 @@ point neither loses nor repeats a row:
 * stateless scoring appends through the file sink, whose commit log makes
   each batch's files visible exactly once;
 * aggregations keep their running state in Spark's state store; each batch
-  writes its output into its own ``batch=<id>`` folder (the full result for
-  small aggregates, only the changed rows for the current copies), a
-  replayed batch rewrites only its own folder, and readers take the newest
-  committed batch (``read_latest``, ``read_current``);
+  writes the full result into its own ``batch=<id>`` folder, a replayed batch
+  rewrites only its own folder, and readers take the newest committed batch
+  (``read_latest``);
+* the current-copy job appends each batch in the same way and leaves it to the
+  reader to resolve the latest versions (``read_current``);
 * export files are whole files, and the file source hands each file to one
   batch only.
 """
