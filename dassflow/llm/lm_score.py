@@ -1,10 +1,12 @@
-"""Language-model scores by stupid backoff, computed with joins.
+"""Language-model scores by stupid backoff over the counts of the whole corpus.
 
-The model is two count tables over the whole corpus: a vocabulary of the most
-frequent words, small enough to broadcast by its fixed size, and the counts of
-all pairs of neighbouring words, partitioned by the hash of the pair. Every
-document's distinct pairs are joined to the pair counts, and their log-scores
-are summed for each document. Words outside the vocabulary share one entry.
+Every word and every pair of neighbouring words has a count of its own, however
+rare it is. Words and pairs are known by 64-bit hashes. The documents are dealt
+into parts that fit a worker. Each part sends its distinct hashes and their
+counts to the ranges that the hashes fall in, each range adds up what all parts
+sent and answers every part in the order it asked, and the part scores its
+documents. A part names a hash once, so a frequent pair weighs no more than a
+rare one, and neither the vocabulary nor the counts ever stand in one place.
 
 A document's own occurrences of a pair are taken off the counts first, so that
 it can't vouch for itself: with ``n`` of them, a pair (a, b) scores
@@ -19,19 +21,16 @@ often as they occur. An empty table gives no rows.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from array import array
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 50_000
 BACKOFF = 0.4
-OTHER = 0  # the entry of all words outside the vocabulary
-KEY_BITS = 16  # of the second word in a pair's key
-NO_PAIR = -1
+ORDER = 2  # words in the longest run that is counted
+PART_BYTES = 8 << 20  # of text
 
 SEPARATORS = bytes(x if chr(x).isalnum() or x > 127 else 32 for x in range(256))
 
@@ -40,73 +39,105 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(SEPARATORS).split()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and its count ``n`` in all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                seen.update(words_of(text.as_py()))
-                if len(seen) > 400_000:
-                    yield counted(seen)
-                    seen = Counter()
-        yield counted(seen)
-
-    def counted(seen: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def document_pairs(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Every document's distinct pairs: ``row``, ``doc_id``, ``pair`` and the number ``n`` of each; one row without a pair if it has none."""
-    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = known.value.get
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = []
-                for text in part.column("text"):
-                    ids = np.array([number(word, OTHER) for word in words_of(text.as_py())], np.int64)
-                    keys, n = np.unique((ids[:-1] << KEY_BITS) | ids[1:], return_counts=True)
-                    found.append((keys, n) if len(keys) else (np.array([NO_PAIR]), np.array([0])))
-                place = pa.array(np.repeat(np.arange(part.num_rows), [len(keys) for keys, _ in found]))
-                keys, n = (pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([part.column("row").take(place), part.column("doc_id").take(place), keys, n], ["row", "doc_id", "pair", "n"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(pairs, "row long, doc_id long, pair long, n long")
-
-
-def backoff_score(words: float) -> Column:
-    """Log-score of one occurrence of a pair."""
-    left = F.col("pairs") - F.col("n")
-    seen = left / (F.col("firsts") - F.col("n"))
-    return F.log(F.when(left > 0, seen).otherwise(BACKOFF * F.greatest(F.col("seconds") - F.col("n"), F.lit(1)) / words))
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over the whole range, one to one (the last steps of SplitMix64)."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def word_hashes(joined: bytes, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the words that stand in ``joined`` without gaps, taken eight bytes at a time."""
+    eights = np.ndarray(len(joined) + 1, "<u8", joined + bytes(8), strides=(1,))
+    hashes = np.zeros(len(sizes), np.uint64)
+    word, at, left = np.arange(len(sizes)), np.cumsum(sizes) - sizes, sizes
+    while len(word):
+        unused = (8 * (8 - np.minimum(left, 8))).astype(np.uint64)
+        hashes[word] = mixed(hashes[word] ^ (eights[at] << unused))
+        more = left > 8
+        word, at, left = word[more], at[more] + 8, left[more] - 8
+    return hashes
+
+
+def runs_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every word its text and its place there, and for 1 to ORDER words the hash of the run that ends with it (0 if the text begins later)."""
+    joined, sizes, lengths = [], array("q"), []
+    for text in texts:
+        words = words_of(text.as_py())
+        joined.append(b"".join(words))
+        sizes.extend(map(len, words))
+        lengths.append(len(words))
+    lengths = np.array(lengths, np.int64)
+    document = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(document)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    runs = [word_hashes(b"".join(joined), np.array(sizes, np.int64))]
+    for k in range(1, ORDER):
+        longer = np.zeros_like(runs[0])
+        longer[1:] = mixed(runs[-1][:-1] * np.uint64(0xD6E8FEB86659FD93) + runs[0][1:])
+        longer[place < k] = 0
+        runs.append(longer)
+    return document, place, runs
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values by rank of their bytes, so that the zeros of small ones stand together and compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def lm_scores(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_pairs`` and the mean log-``score`` of a pair for every row of ``docs`` (doc_id, text)."""
-    spark = docs.sparkSession
-    counts = word_counts(docs).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    counts.unpersist()
-    vocabulary = {bytes(row.word): i for i, row in enumerate(frequent, 1)}
-    entries = [(OTHER, total - sum(row.n for row in frequent)), *((i, row.n) for i, row in enumerate(frequent, 1))]
-    entries = spark.createDataFrame(entries, "id long, n long")
-    first, second = entries.toDF("first", "firsts"), entries.toDF("second", "seconds")
-    pairs = document_pairs(docs, vocabulary)
-    table = (
-        pairs.groupBy("pair").agg(F.sum("n").alias("pairs"))
-        .withColumns({"first": F.shiftright("pair", KEY_BITS), "second": F.col("pair").bitwiseAND(F.lit((1 << KEY_BITS) - 1))})
-        .join(F.broadcast(first), "first")
-        .join(F.broadcast(second), "second")
-        .select("pair", "pairs", "firsts", "seconds")
-    )
-    scored = pairs.join(table, "pair", "left").select("row", "doc_id", "n", (F.col("n") * backoff_score(float(max(1, total)))).alias("score"))
-    summed = scored.groupBy("row", "doc_id").agg(F.sum("n").alias("n_pairs"), F.sum("score").alias("score"))
-    return summed.select("doc_id", "n_pairs", F.when(F.col("n_pairs") > 0, F.col("score") / F.col("n_pairs")).alias("score"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    starts = np.array([(k << 64) // parts for k in range(parts)], np.uint64)  # of the ranges
+
+    def ask(part: pa.Table) -> pa.Table:
+        document, _, runs = runs_of(part["text"])
+        hashes, counts = np.unique(np.concatenate(runs), return_counts=True)
+        cuts = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
+        rows = [(packed(np.diff(hashes[a:b], prepend=np.uint64(0))), packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+        found = {"part": [part["part"][0].as_py()] * parts, "range": range(parts), "words": [len(document)] * parts}
+        return pa.table(found | dict(zip(("hashes", "counts"), zip(*rows))), asked)
+
+    def answer(sent: pa.Table) -> pa.Table:
+        hashes = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in sent["hashes"]]
+        counts = np.concatenate([unpacked(x.as_py()) for x in sent["counts"]])
+        _, which = np.unique(np.concatenate(hashes), return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)[which]
+        replies = [packed(x) for x in np.split(totals, np.cumsum([len(x) for x in hashes])[:-1])]
+        words = sum(sent["words"].to_pylist())
+        return pa.table({"part": sent["part"], "range": sent["range"], "words": [words] * len(sent), "totals": replies}, answered)
+
+    def score(part: pa.Table, answers: pa.Table) -> pa.Table:
+        document, place, runs = runs_of(part["text"])
+        answers = answers.sort_by("range")
+        totals = np.concatenate([unpacked(x.as_py()) for x in answers["totals"]]).astype(np.int64)
+        _, which = np.unique(np.concatenate(runs), return_inverse=True)
+        which = np.split(which, ORDER)
+        scores = np.zeros(len(document))
+        for k in range(1, ORDER):
+            _, same, own = np.unique(document << 32 | which[k], return_inverse=True, return_counts=True)
+            own = own[same]
+            if k == 1:
+                scores = np.log(np.maximum(totals[which[0]] - own, 1) / max(1, answers["words"][0].as_py()))
+            left = totals[which[k]] - own
+            seen = (left > 0) & (place >= k)
+            scores[place >= k] += np.log(BACKOFF)
+            at = np.flatnonzero(seen)
+            scores[at] = np.log(left[at] / (totals[which[k - 1][at - 1]] - own[at]))
+        n = np.bincount(document[place > 0], minlength=len(part))
+        total = np.bincount(document[place > 0], scores[place > 0], len(part))
+        mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
+        return pa.table({"doc_id": part["doc_id"], "n_pairs": n, "score": mean}, scored)
+
+    asked = pa.schema({"part": pa.int64(), "range": pa.int64(), "words": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()})
+    answered = pa.schema({"part": pa.int64(), "range": pa.int64(), "words": pa.int64(), "totals": pa.binary()})
+    scored = pa.schema({"doc_id": pa.int64(), "n_pairs": pa.int64(), "score": pa.float64()})
+    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+    requests = dealt.groupBy("part").applyInArrow(ask, "part long, range long, words long, hashes binary, counts binary")
+    answers = requests.groupBy("range").applyInArrow(answer, "part long, range long, words long, totals binary")
+    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, "doc_id long, n_pairs long, score double")

@@ -82,20 +82,37 @@ def test_contamination_equals_brute_force(spark):
         assert (row.n_words, row.n_hit, row.item_ids) == (len(words), len(hit), sorted(seen))
 
 
-def test_backoff_scores_equal_brute_force(spark):
-    texts = some_texts()
+def check_backoff_scores(spark, texts):
     words = {i: [w.decode() for w in lm_score.words_of(text)] for i, text in enumerate(texts)}
     single = Counter(w for ws in words.values() for w in ws)
     pairs = {i: Counter(zip(ws, ws[1:])) for i, ws in words.items()}
-    double = sum(pairs.values(), Counter())
+    double = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
+    n_words = single.total()
     found = lm_score.lm_scores(documents(spark, texts)).collect()
     assert len(found) == len(texts)
     for row in found:
         own, total = pairs[row.doc_id], sum(pairs[row.doc_id].values())
-        score = sum(n * math.log((double[p] - n) / (single[p[0]] - n) if double[p] > n else 0.4 * max(single[p[1]] - n, 1) / single.total()) for p, n in own.items())
+        score = sum(n * math.log((double[p] - n) / (single[p[0]] - n) if double[p] > n else 0.4 * max(single[p[1]] - n, 1) / n_words) for p, n in own.items())
         assert row.n_pairs == total and (row.score == pytest.approx(score / total) if total else row.score is None)
 
 
+def test_backoff_scores_equal_brute_force(spark):
+    check_backoff_scores(spark, some_texts())
+
+
+def test_backoff_scores_over_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(lm_score, "PART_BYTES", 4000)
+    check_backoff_scores(spark, some_texts())
+
+
+def test_backoff_scores_count_every_rare_word(spark):
+    draw = random.Random(8)
+    words = [f"rare{k}" for k in range(70_000)] * 2
+    draw.shuffle(words)
+    texts = [" ".join(words[k : k + 500]) for k in range(0, len(words), 500)]
+    check_backoff_scores(spark, [*texts, texts[0][:2000], "longword" * 9 + " " + "longword" * 9 + "s", None])
+
+
 def test_quality_bound_is_exact_and_cutoffs_respect_it():
     assert quality.upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05 ** (1 / 100))
     good, bad = np.zeros(quality.STEPS + 1, int), np.zeros(quality.STEPS + 1, int)
