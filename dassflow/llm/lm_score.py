@@ -1,17 +1,20 @@
 """Language-model scores by stupid backoff over the counts of the whole corpus.
 
-Every word and every pair of neighbouring words has a count of its own, however
-rare it is. Words and pairs are known by 64-bit hashes. The documents are dealt
+Every word and every run of two or three words has a count of its own, however
+rare it is. Words and runs are known by 64-bit hashes. The documents are dealt
 into parts that fit a worker. Each part sends its distinct hashes and their
 counts to the ranges that the hashes fall in, each range adds up what all parts
 sent and answers every part in the order it asked, and the part scores its
-documents. A part names a hash once, so a frequent pair weighs no more than a
+documents. A part names a hash once, so a frequent run weighs no more than a
 rare one, and neither the vocabulary nor the counts ever stand in one place.
 
-A document's own occurrences of a pair are taken off the counts first, so that
-it can't vouch for itself: with ``n`` of them, a pair (a, b) scores
-``(c(a, b) - n) / (c(a) - n)`` if anything is left, and else
-``BACKOFF * max(c(b) - n, 1) / N``, where N is the number of words.
+Each word but a text's first is scored after the two words before it, or the
+one there is. A document's own occurrences of a run are taken off the counts
+first, so that it can't vouch for itself: with ``n`` of them, c after (a, b)
+scores ``(count(a, b, c) - n) / (count(a, b) - n)`` if anything is left, and else
+``BACKOFF`` times the score of c after b. That is
+``(count(b, c) - n) / (count(b) - n)`` with the ``n`` of the pair, or else
+``BACKOFF * max(count(c) - n, 1) / N``, where N is the number of words.
 
 Words are runs of letters, digits and characters beyond ASCII, with A-Z
 lowered. A text with fewer than two words (null and empty ones too) has no
@@ -29,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BACKOFF = 0.4
-ORDER = 2  # words in the longest run that is counted
-PART_BYTES = 8 << 20  # of text
+ORDER = 3  # words in the longest run that is counted
+PART_BYTES = 6 << 20  # of text
 
 SEPARATORS = bytes(x if chr(x).isalnum() or x > 127 else 32 for x in range(256))
 
@@ -81,16 +84,19 @@ def runs_of(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, list[np.nda
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit values by rank of their bytes, so that the zeros of small ones stand together and compress."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit values by rank of their bytes, so that the zeros of small ones stand together, compressed after their number."""
+    ranked = values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(ranked, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    size = 8 * int.from_bytes(data[:8], "little")
+    ranked = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8)
+    return np.ascontiguousarray(ranked.reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def lm_scores(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_pairs`` and the mean log-``score`` of a pair for every row of ``docs`` (doc_id, text)."""
+    """``doc_id``, ``n_pairs`` and the mean log-``score`` of a pair's second word for every row of ``docs`` (doc_id, text)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     starts = np.array([(k << 64) // parts for k in range(parts)], np.uint64)  # of the ranges

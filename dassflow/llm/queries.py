@@ -100,7 +100,7 @@ def simhash_components(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Mean log-score of every document's word pairs under the counts of all other documents."""
+    """Mean log-score of every document's words after the two before them, under the counts of all other documents."""
     return lm_scores(read_table(spark, base, "documents"))
 
 

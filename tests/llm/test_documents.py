@@ -83,17 +83,26 @@ def test_contamination_equals_brute_force(spark):
 
 
 def check_backoff_scores(spark, texts):
+    runs = lambda ws: Counter(tuple(ws[i : i + k]) for k in (1, 2, 3) for i in range(len(ws) - k + 1))
     words = {i: [w.decode() for w in lm_score.words_of(text)] for i, text in enumerate(texts)}
-    single = Counter(w for ws in words.values() for w in ws)
-    pairs = {i: Counter(zip(ws, ws[1:])) for i, ws in words.items()}
-    double = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
-    n_words = single.total()
+    count = Counter()
+    for ws in words.values():
+        count.update(runs(ws))
+    n_words = sum(map(len, words.values()))
+
+    def score(run, own):
+        n = own[run]
+        if count[run] > n:
+            return (count[run] - n) / (count[run[:-1]] - n)
+        return 0.4 * (score(run[1:], own) if len(run) > 2 else max(count[run[1:]] - n, 1) / n_words)
+
     found = lm_score.lm_scores(documents(spark, texts)).collect()
     assert len(found) == len(texts)
     for row in found:
-        own, total = pairs[row.doc_id], sum(pairs[row.doc_id].values())
-        score = sum(n * math.log((double[p] - n) / (single[p[0]] - n) if double[p] > n else 0.4 * max(single[p[1]] - n, 1) / n_words) for p, n in own.items())
-        assert row.n_pairs == total and (row.score == pytest.approx(score / total) if total else row.score is None)
+        ws = words[row.doc_id]
+        own, total = runs(ws), max(0, len(ws) - 1)
+        mean = sum(math.log(score(tuple(ws[max(0, i - 2) : i + 1]), own)) for i in range(1, len(ws))) / max(1, total)
+        assert row.n_pairs == total and (row.score == pytest.approx(mean) if total else row.score is None)
 
 
 def test_backoff_scores_equal_brute_force(spark):
