@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from dassflow.llm import queries
 from dassflow.llm.bpe import byte_bpe
 from dassflow.llm.decontaminate import contamination
-from dassflow.llm.language import UNKNOWN
+from dassflow.llm.language import UNKNOWN, language_of
 from dassflow.llm.simhash import near_duplicates
 from dassflow.runtime import fresh_path
 from dassflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without text in a learned language."""
-    return docs.where(queries.language_function(spark, base)(F.col("text"))["lang"] != UNKNOWN)
+    """Drop documents without text in a learned language; if none could be learned, those without a letter."""
+    model = queries.language_model(spark, base)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(model)(F.col("text"))["lang"] != UNKNOWN)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

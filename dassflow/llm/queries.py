@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dassflow.llm.bpe import byte_bpe
 from dassflow.llm.decontaminate import contamination
-from dassflow.llm.language import fit_languages, language_of
+from dassflow.llm.language import LanguageModel, fit_languages, language_of
 from dassflow.llm.library_tokens import library_encoder
 from dassflow.llm.lm_score import lm_scores
 from dassflow.llm.quality import quality_verdicts
@@ -36,9 +36,9 @@ def hash_fold(folds: int, held_out: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == held_out
 
 
-def language_function(spark: SparkSession, base: str) -> Callable[[Column], Column]:
-    """Language prediction learned from three quarters of the labelled documents."""
-    return language_of(fit_languages(read_table(spark, base, "documents").where(~hash_fold(4, 2))))
+def language_model(spark: SparkSession, base: str) -> LanguageModel:
+    """Languages learned from three quarters of the labelled documents."""
+    return fit_languages(read_table(spark, base, "documents").where(~hash_fold(4, 2)))
 
 
 def toxicity_function(spark: SparkSession, base: str) -> Callable[[Column], Column]:
@@ -49,7 +49,7 @@ def toxicity_function(spark: SparkSession, base: str) -> Callable[[Column], Colu
 
 def languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document."""
-    predicted = language_function(spark, base)(F.col("text"))
+    predicted = language_of(language_model(spark, base))(F.col("text"))
     found = read_table(spark, base, "documents").select("doc_id", hash_fold(4, 2).alias("held_out"), predicted.alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
