@@ -3,8 +3,8 @@
 Each stage takes the session, the documents that are left and the folder of
 the stored tables, and returns the documents that go on; the last returns
 token ids. Stages are written and read again, so that a lost executor costs
-part of one stage. Rows with equal ids are one document and share its fate; a
-row without an id can't be named as a copy or by a benchmark and stays.
+part of one stage. Copies and benchmark passages are removed row by row, also
+where ids are repeated or missing.
 """
 
 from __future__ import annotations
@@ -34,16 +34,28 @@ def not_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.where(queries.toxicity_function(spark, base)(F.col("text")) < queries.TOXIC_FROM)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` for every row, written so that it stays the same."""
+    path = fresh_path(spark, "pipeline-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the least id of every near-duplicate component."""
-    found = near_duplicates(docs, queries.SIMHASH_WORDS, queries.SIMHASH_RADIUS)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one row of every near-duplicate component: that with the least id, if any has one."""
+    rows = with_row_key(spark, docs)
+    found = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), queries.SIMHASH_WORDS, queries.SIMHASH_RADIUS)
+    named = found.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination(docs, read_table(spark, base, "benchmark"), queries.WINDOW_WORDS)
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_key(spark, docs)
+    found = contamination(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, base, "benchmark"), queries.WINDOW_WORDS)
+    return rows.join(found.where("n_hit > 0").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
