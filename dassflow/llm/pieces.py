@@ -16,16 +16,17 @@ import pyarrow as pa
 # pieces held at once.
 BLOCK_CHARS = 1_000_000
 
-# The memory for known pieces is emptied before a block once it holds this many.
+# The memory for known pieces is emptied before a block once it holds this many,
+# unless an encoder has its own limit.
 KNOWN_PIECES = 150_000
 
 
 class PieceIds(dict):
     """Maps a piece to its slot; unseen pieces get the next slot and wait in ``new``."""
 
-    def __init__(self, tokenise: Callable[[list], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, tokenise: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = KNOWN_PIECES):
         super().__init__()
-        self.tokenise = tokenise
+        self.tokenise, self.limit = tokenise, limit
         self.new: list = []
         self._empty()
 
@@ -41,7 +42,7 @@ class PieceIds(dict):
 
     def ids(self, pieces: list) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``pieces`` in order, and how many each piece has."""
-        if len(self) > KNOWN_PIECES:
+        if len(self) > self.limit:
             self._empty()
         slots = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self.new:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import io
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from dassflow.llm import bpe, library_tokens, tokenfile
 from dassflow.llm.pieces import id_lists
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", " ", "a" * 3000, "don't  stop\n\n", "中文 été ﷺ 🤖", "\x00\x1c x", "<|endoftext|>", "0½ ² 12", "a b c"]
 
@@ -47,13 +49,22 @@ def test_any_text(coder, reference, texts):
     assert coder.encode(pa.array(texts, pa.string())).to_pylist() == [reference.encode_ordinary(text) for text in texts]
 
 
-def test_words_by_pieces_equal_whole_texts():
-    with open(WORDS, encoding="utf-8") as file:
+def odd_texts():
+    """Made-up strings of all Latin-1 characters, contractions and some characters beyond them."""
+    draw = random.Random(5)
+    latin = [chr(x) for x in range(256)] + list("  \n'''sdtlvmreSDT!.,09") * 10
+    return ["".join(draw.choices(latin + list("яé́ͅΣς中٣\u3000🙂İıſ") * (k % 2), k=draw.randint(0, 40))) for k in range(4000)]
+
+
+@pytest.mark.parametrize("path", [WORDS, BYTES])
+def test_pieces_equal_whole_texts(path):
+    with open(path, encoding="utf-8") as file:
         described = file.read()
     tokenizer = Tokenizer.from_str(described)
     tokenizer.encode_special_tokens = True
-    found = id_lists(pa.array(ODD), library_tokens.split, library_tokens.word_ids(described), 1)
-    assert found.to_pylist() == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in ODD]
+    texts = [*ODD, *odd_texts()]
+    found = id_lists(pa.array(texts), *library_tokens.piece_ids(described), 1)
+    assert found.to_pylist() == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
 def test_only_wanted_frames_are_read_and_checked():
