@@ -16,6 +16,7 @@ from dassflow.llm.decontaminate import contamination
 from dassflow.llm.language import LanguageModel, fit_languages, language_of
 from dassflow.llm.library_tokens import library_encoder
 from dassflow.llm.lm_score import lm_scores
+from dassflow.llm.packing import pack_pieces, token_pieces
 from dassflow.llm.quality import quality_verdicts
 from dassflow.llm.simhash import near_duplicates
 from dassflow.llm.tokenfile import read_token_files, write_token_files
@@ -26,7 +27,7 @@ from dassflow.sources.tables import read_table
 END_OF_DOCUMENT = 1
 WINDOW_WORDS = 10
 SIMHASH_WORDS, SIMHASH_RADIUS = 4, 4
-
+SEQUENCE_TOKENS, END_OF_PACKED = 1024, 2
 
 TOXIC_FROM = 0.7
 
@@ -114,3 +115,14 @@ def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every document, or of every piece of a long one, in sequences of at most 1024 tokens."""
+    encode = library_encoder(spark, tokenizer_path("byte_bpe_50k.json"), end_id=END_OF_PACKED)
+    pieces = token_pieces(read_table(spark, base, "documents"), encode, SEQUENCE_TOKENS)
+    path = fresh_path(spark, "token-pieces")
+    numbered = pieces.select(F.monotonically_increasing_id().alias("piece_id"), "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    numbered.write.parquet(path)
+    packed = pack_pieces(spark.read.parquet(path), SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
