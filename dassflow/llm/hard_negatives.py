@@ -6,9 +6,9 @@ window below the positive's: close enough to be hard, far enough not to be
 mislabelled. Scores are inner products of vectors in whole numbers.
 
 The rows are dealt into blocks. A block keeps one list of its rows for each
-dimension, sorted by that component. A search reads all lists from the end that
-the sign of the anchor's component favours, scores every row it meets, and adds
-up what a row further down could still reach. It stops once this threshold is
+dimension, sorted by that component. A search reads all lists from both ends,
+scores every row it meets, and adds up what a row further down could still
+reach, seen from the end that the sign of the anchor's component favours. It stops once this threshold is
 strictly below the last place of every window, so ties are settled by the least
 id. Blocks are searched on their own and their few best rows are ranked
 together. Anchors stream past each block, so no task holds them all.
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from dassflow.runtime import fresh_path
 
 BLOCK_ROWS = 4_096
-FIRST_DEPTH = 64  # places that the first step reads of each list; every step reads twice as many
+FIRST_DEPTH = 64  # places that the first step reads at both ends of each list; every step reads as many again
+ANCHORS_AT_ONCE = 256
 
 WINDOWS = "array<struct<positive_id:long,positive_score:long,low:long,high:long>>"
 FOUND = "anchor long, anchor_id long, positive_id long, positive_score long, found_id long, score long"
@@ -43,31 +44,44 @@ class Block:
     """Rows with one sorted list for each dimension."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, lists: np.ndarray):
-        self.ids, self.labels, self.vectors, self.lists = ids, labels, vectors, lists
-
-    def best(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window (lowest and highest score) the places and scores of its first ``k`` allowed rows."""
-        n, depth, step = len(self.ids), 0, FIRST_DEPTH
-        seen = ~allowed
-        places, scores = np.empty(0, np.int64), np.empty(0)
-        dimension = np.arange(len(anchor))
-        while True:
-            upto = min(n, depth + step)
-            read = np.where(anchor[:, None] < 0, self.lists[:, depth:upto], self.lists[:, ::-1][:, depth:upto])
-            met = np.zeros(n, bool)
-            met[read.ravel()] = True
-            new = np.flatnonzero(met & ~seen)
-            seen[new] = True
-            places = np.concatenate([places, new])
-            scores = np.concatenate([scores, self.vectors[new] @ anchor])
-            threshold = anchor @ self.vectors[read[:, -1], dimension] if upto < n else -np.inf
-            inside = [np.flatnonzero((scores >= low) & (scores <= high)) for low, high in windows]
-            last = [np.partition(scores[own], -k)[-k] if len(own) >= k else low for own, (low, _) in zip(inside, windows)]
-            if threshold < min(last):
-                break
-            depth, step = upto, 2 * step
-        first = [own[np.lexsort((self.ids[places[own]], -scores[own]))[:k]] for own in inside]
-        return [(places[own], scores[own]) for own in first]
+        self.ids, self.labels, self.vectors = ids, labels, vectors
+        self.sorted = np.take_along_axis(vectors, lists.T, 0)  # each dimension's components, least first
+        place = np.arange(len(ids))
+        depth = np.empty_like(lists)
+        np.put_along_axis(depth, lists, np.minimum(place, place[::-1])[None].astype(lists.dtype), 1)
+        self.depth = depth.min(0)  # how deep the lists are read, from both ends, until a row is met
+        self.order = np.argsort(self.depth, kind="stable")
+
+    def threshold(self, anchors: np.ndarray, depth: int) -> np.ndarray:
+        """The most that a row below ``depth`` in all lists can score with each anchor."""
+        return np.maximum(anchors, 0) @ self.sorted[-depth] + np.minimum(anchors, 0) @ self.sorted[depth - 1]
+
+    def best(self, anchors: np.ndarray, asked: list[tuple], k: int, same_label: bool) -> Iterator[tuple[int, list[tuple[np.ndarray, np.ndarray]]]]:
+        """For each anchor its place in ``asked`` (id, label, lowest and highest scores of its windows) and the first ``k`` rows of each window."""
+        left, met, depth = np.arange(len(anchors)), 0, FIRST_DEPTH
+        scores = np.empty((len(anchors), len(self.ids)))
+        while len(left):
+            upto = int(np.searchsorted(self.depth[self.order], depth))
+            new, seen = self.order[met:upto], self.order[:upto]
+            scores[left, met:upto] = anchors[left] @ self.vectors[new].T
+            whole = upto == len(self.ids)
+            threshold = np.full(len(left), -np.inf) if whole else self.threshold(anchors[left], depth)
+            # The last place of a window is no higher than the best score yet.
+            may_stop = threshold < scores[left, :upto].max(1, initial=-np.inf) if not whole else np.ones(len(left), bool)
+            stopped = np.zeros(len(left), bool)
+            for i in np.flatnonzero(may_stop).tolist():
+                anchor_id, label, low, high = asked[left[i]]
+                allowed = np.flatnonzero(((self.labels[seen] == label) == same_label) & (self.ids[seen] != anchor_id))
+                own = scores[left[i], allowed]
+                ranked = np.sort(own)
+                last = np.searchsorted(ranked, high, "right") - k
+                last = np.maximum(low, np.where(last >= 0, ranked[last] if len(ranked) else low, low))
+                if whole or threshold[i] < last.min():
+                    stopped[i] = True
+                    inside = [np.flatnonzero((own >= a) & (own <= b)) for a, b in zip(last, high)]
+                    first = [at[np.lexsort((self.ids[seen[allowed[at]]], -own[at]))[:k]] for at in inside]
+                    yield left[i], [(self.ids[seen[allowed[at]]], own[at]) for at in first]
+            left, met, depth = left[~stopped], upto, 2 * depth
 
 
 def write_blocks(rows: DataFrame, blocks: int, path: str) -> DataFrame:
@@ -88,22 +102,31 @@ def search(index: DataFrame, anchors: DataFrame, blocks: int, k: int, same_label
     """The first ``k`` rows of each anchor's ``windows``, with equal or else with other labels."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = None
+        block = number = None
         for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                if row["ids"] is not None:  # a block comes before its anchors
-                    ids, labels = (np.frombuffer(row[name], np.int64) for name in ("ids", "labels"))
-                    block = Block(ids, labels, np.frombuffer(row["vectors"]).reshape(len(ids), -1), np.frombuffer(row["lists"], np.int32).reshape(-1, len(ids)))
-                    at = row["block"]
-                elif block is not None and row["block"] == at:
-                    allowed = ((block.labels == row["label"]) == same_label) & (block.ids != row["anchor_id"])
-                    best = block.best(np.array(row["vector"], float), allowed, [(w["low"], w["high"]) for w in row["windows"]], k)
-                    for window, (places, scores) in zip(row["windows"], best):
-                        head = (row["anchor"], row["anchor_id"], window["positive_id"], window["positive_score"])
-                        found += [(*head, *pair) for pair in zip(block.ids[places].tolist(), scores.astype(np.int64).tolist())]
-            columns = list(zip(*found)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["anchor", "anchor_id", "positive_id", "positive_score", "found_id", "score"])
+            rows = batch.to_pylist()
+            starts = [i for i, row in enumerate(rows) if row["ids"] is not None]  # a block comes before its anchors
+            for begin, end in zip([0, *starts], [*starts, len(rows)]):
+                if begin < end and rows[begin]["ids"] is not None:
+                    block, number, begin = unpacked(rows[begin]), rows[begin]["block"], begin + 1
+                own = [row for row in rows[begin:end] if row["block"] == number]  # no row may have been dealt to a block
+                for at in range(0, len(own), ANCHORS_AT_ONCE):
+                    yield found_by(block, own[at : at + ANCHORS_AT_ONCE])
+
+    def unpacked(row: dict) -> Block:
+        ids, labels = (np.frombuffer(row[name], np.int64) for name in ("ids", "labels"))
+        return Block(ids, labels, np.frombuffer(row["vectors"]).reshape(len(ids), -1), np.frombuffer(row["lists"], np.int32).reshape(-1, len(ids)))
+
+    def found_by(block: Block, rows: list[dict]) -> pa.RecordBatch:
+        found = []
+        limits = lambda row, name: np.array([window[name] for window in row["windows"]], float)
+        asked = [(row["anchor_id"], row["label"], limits(row, "low"), limits(row, "high")) for row in rows]
+        for i, best in block.best(np.array([row["vector"] for row in rows]), asked, k, same_label):
+            for window, (ids, scores) in zip(rows[i]["windows"], best):
+                head = (rows[i]["anchor"], rows[i]["anchor_id"], window["positive_id"], window["positive_score"])
+                found += [(*head, *pair) for pair in zip(ids.tolist(), scores.astype(np.int64).tolist())]
+        columns = list(zip(*found)) or [[]] * 6
+        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["anchor", "anchor_id", "positive_id", "positive_score", "found_id", "score"])
 
     everywhere = anchors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     both = index.unionByName(everywhere, allowMissingColumns=True).repartition(blocks, "block")

@@ -25,7 +25,7 @@ def brute_force(rows):
             yield from ((anchor, positive, rank, i, -score, -s) for rank, (s, i, _) in enumerate(fitting[:3], 1))
 
 
-@pytest.mark.parametrize("block_rows", [40, 5000])
+@pytest.mark.parametrize("block_rows", [2, 40, 5000])
 def test_equals_all_pairs(spark, monkeypatch, block_rows):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(hard_negatives, "FIRST_DEPTH", 2)
@@ -43,18 +43,11 @@ def test_the_search_stops_before_the_end_of_the_lists():
     draw = np.random.default_rng(1)
     vectors = np.floor(draw.normal(0, 50, (3000, 4)))
     vectors[:5] = 400
-    block = hard_negatives.Block(np.arange(3000), np.zeros(3000), vectors, np.argsort(vectors, axis=0).T)
-    reads = []
-
-    class Watched(np.ndarray):
-        def __getitem__(self, key):
-            if isinstance(key, tuple) and isinstance(key[1], slice) and key[1].stop:
-                reads.append(key[1].stop)
-            return super().__getitem__(key)
-
-    block.lists = block.lists.view(Watched)
-    ((places, scores),) = block.best(np.array([1.0, 1, 1, 1]), np.ones(3000, bool), [(-(2**62), 2**62)], 3)
-    assert places.tolist() == [0, 1, 2] and scores.tolist() == [1600] * 3 and max(reads) < 200
+    block = hard_negatives.Block(np.arange(3000), np.zeros(3000), vectors.copy(), np.argsort(vectors, axis=0).T)
+    block.vectors[block.depth > 500] = np.nan  # spoils all scores if it is read
+    asked = [(-1, 0, np.array([-(2.0**62)]), np.array([2.0**62]))]
+    ((anchor, ((ids, scores),)),) = block.best(np.array([[1.0, 1, 1, 1]]), asked, 3, True)
+    assert anchor == 0 and ids.tolist() == [0, 1, 2] and scores.tolist() == [1600] * 3
 
 
 def test_empty_table(spark):
