@@ -75,7 +75,7 @@ class Block:
                 own = scores[left[i], allowed]
                 ranked = np.sort(own)
                 last = np.searchsorted(ranked, high, "right") - k
-                last = np.maximum(low, np.where(last >= 0, ranked[last] if len(ranked) else low, low))
+                last = np.maximum(low, np.where(last >= 0, ranked[np.maximum(last, 0)] if len(ranked) else low, low))
                 if whole or threshold[i] < last.min():
                     stopped[i] = True
                     inside = [np.flatnonzero((own >= a) & (own <= b)) for a, b in zip(last, high)]
