@@ -37,3 +37,21 @@ def scores_by_major(scored: DataFrame, score_columns: list[str]) -> DataFrame:
         F.col("n").cast("bigint").alias("n"),
         *[F.try_divide(F.col(f"sum_{c}").cast("double"), F.col(f"cnt_{c}")).alias(f"avg_{c}") for c in score_columns],
     )
+
+
+# Fields that one country's summary keeps apart; a power of two. The summary's
+# error is at most 3.5 rows for so many.
+SUMMARY_SIZE = 4_096
+
+
+def top_majors(responses: DataFrame, group: str = "country", k: int = 10, size: int = SUMMARY_SIZE) -> DataFrame:
+    """The ``k`` most frequent normalised majors of each ``group``, from mergeable frequent-items summaries.
+
+    ``approx_n`` is off by at most ``max_error``. Small groups, in which that is
+    0, are exact. Tasks summarise their own rows, and only summaries are shuffled.
+    """
+    keyed = responses.where(F.col("major").isNotNull()).select(group, normalised_key(F.col("major")).alias("major_key")).where("major_key != ''")
+    listed = keyed.groupBy(group).agg(F.expr(f"approx_top_k(major_key, {k}, {size})").alias("found"), F.count(F.lit(1)).alias("n"))
+    error = F.floor(F.col("n") * 3.5 / size)
+    placed = listed.select(group, error.alias("max_error"), F.posexplode("found").alias("place", "entry"))
+    return placed.select(group, (F.col("place") + 1).alias("rank"), F.col("entry.item").alias("major_key"), F.col("entry.count").alias("approx_n"), "max_error")

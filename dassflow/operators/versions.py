@@ -64,6 +64,17 @@ def latest_versions(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_of_each(rows: DataFrame) -> DataFrame:
+    """The latest loaded of each id's ``rows``, for narrow rows.
+
+    Tasks keep one row for each id before the shuffle, so copies never travel
+    and a hot id costs no more than a cold one.
+    """
+    others = [c for c in rows.columns if c != "response_id"]
+    latest = rows.groupBy("response_id").agg(F.max_by(F.struct(*others), "loaded_at").alias("row"))
+    return latest.select(*("response_id" if c == "response_id" else f"row.{c}" for c in rows.columns))
+
+
 def current_responses(responses: DataFrame) -> DataFrame:
     """One row per submission id: its latest loaded version, as lists, with ``versions``.
 

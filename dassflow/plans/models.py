@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dassflow.models import features, forest
+from dassflow.functions.scoring import band_position
+from dassflow.models import features, forest, severity, store
 from dassflow.operators.profiles import stress_baseline
 from dassflow.plans import survey
+from dassflow.runtime import fresh_path
 from dassflow.sources import exports, tables
 from dassflow.specs import as_coded_scoring_spec
 
 SHORT_FORM = features.ForestSpec()
+EXPORT_KEYS = ("file_name", "line_no", "response_id")
 
 # Settings that ``forest_tuning`` compares.
 TREE_COUNTS, DEPTHS = (7, 14), (6, 10, 14)
@@ -106,10 +110,56 @@ def short_form_stress_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Predict stress score and band for every usable parsed export row."""
     fitted = fitted_forest(spark, base, SHORT_FORM)
     scoring, _ = tables.specs(spark, base)
+    return forest.predict_rows(fitted, export_rows(spark, base), scoring.band_scheme("stress"), list(EXPORT_KEYS))
+
+
+def export_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The predictors of every valid export line."""
+    scoring, _ = tables.specs(spark, base)
     parsed = exports.typed_rows(exports.classify_lines(tables.response_lines(spark, base)))
-    wide = exports.wide_rows(parsed)
-    rows = features.model_input(wide, scoring, "stress_score", keys=("file_name", "line_no", "response_id"))
-    return forest.predict_rows(fitted, rows, scoring.band_scheme("stress"), ["file_name", "line_no", "response_id"])
+    return features.model_input(exports.wide_rows(parsed), scoring, SHORT_FORM.target, keys=EXPORT_KEYS)
+
+
+def save_stress_model(spark: SparkSession, base: str, path: str) -> None:
+    """Fit the stress forest and store it at ``path`` for later sessions."""
+    store.save_forest(fitted_forest(spark, base, SHORT_FORM), SHORT_FORM.target, store.specification_version(spark, base), path)
+
+
+def score_exports(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Predict stress score and band for every usable export row with the model stored at ``path``, without fitting."""
+    stored = store.load_forest(spark, path, store.specification_version(spark, base))
+    scoring, _ = tables.specs(spark, base)
+    return forest.predict_rows(stored, export_rows(spark, base), scoring.band_scheme("stress"), list(EXPORT_KEYS))
+
+
+def saved_model_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Store the stress forest, score the exports from the stored files, and show both models' predictions."""
+    path = fresh_path(spark, "stress-model")
+    save_stress_model(spark, base, path)
+    fitted = short_form_stress_predictions(spark, base).select(*EXPORT_KEYS, F.col("prediction").alias("fitted_prediction"))
+    stored = score_exports(spark, base, path).withColumnRenamed("prediction", "stored_prediction")
+    return fitted.join(stored.drop("response_id"), ["file_name", "line_no"]).select(*EXPORT_KEYS, "fitted_prediction", "stored_prediction", "predicted_band")
+
+
+def severity_model(spark: SparkSession, base: str) -> DataFrame:
+    """How well an ordered logit of the short form predicts the stress band of the test rows."""
+    scoring, _ = tables.specs(spark, base)
+    bands = scoring.band_scheme("stress")
+    path = fresh_path(spark, "severity-input")
+    side = features.split_side(SHORT_FORM.seed, SHORT_FORM.test_fraction)
+    _model_input(spark, base).where(features.usable()).withColumns({"split": side, "position": band_position(F.col("label"), bands)}).write.parquet(path)
+    rows = spark.read.parquet(path)
+    predictors = tuple(c for c in features.PREDICTOR_COLUMNS if c not in features.CATEGORICAL.values())
+    model = severity.fit_ordered_logit(rows.where("split = 'train'"), predictors, "position")
+    counts = rows.where("split = 'test'").groupBy("position", model.band().alias("predicted")).count().collect()
+    labels = {b.position: b.label for b in bands.labels_in_order()}
+    number = {position: i for i, position in enumerate(sorted(labels))}
+    table = np.zeros((len(labels), len(labels)), int)
+    for row in counts:
+        table[number[row.position], number[row.predicted]] = row["count"]
+    kappa = severity.weighted_kappa(table)
+    cells = [(labels[a], labels[b], int(table[i, j]), kappa) for a, i in number.items() for b, j in number.items()]
+    return spark.createDataFrame(cells, "actual_band string, predicted_band string, n bigint, kappa double")
 
 
 def forest_tuning(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = ("scored_rows", "decoded_rows", "severity_positions", "report_means", "classified_export_lines", "typed_export_rows", "as_coded_rows")
+# A piece comes before those that it holds itself.
+FRAGMENTS = ("current_scores", "scored_rows", "decoded_rows", "severity_positions", "report_means", "classified_export_lines", "typed_export_rows", "as_coded_rows")
 
 
 def _text(name: str) -> str:

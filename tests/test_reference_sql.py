@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from dassflow.plans import intake, models, survey
+from dassflow.plans import intake, models, studies, survey
 from dassflow.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
-MODULES = (survey, intake, models)
+MODULES = (survey, intake, models, studies)
 
 
 def job(name):
