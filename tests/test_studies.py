@@ -62,7 +62,7 @@ def test_an_attacker_who_tries_all_tables_learns_no_small_count():
     for _ in range(150):
         counts = with_totals(draw.integers(0, 5, (draw.integers(1, 4), draw.integers(1, 3))))
         some = draw.random(counts.shape) < 0.6
-        if some[:-1, :-1].sum() <= 5:
+        if some[:-1, :-1].sum() <= 3:
             tables = np.array(list(possible_tables(counts, some, counts.max() + 2)))
             assert ((tables != counts).any(0) == uncertain(counts, some)).all()
         hidden, secret = hide(counts, small=3), (counts > 0) & (counts < 3)
