@@ -5,9 +5,10 @@ escaped, and an image, audio or document part becomes a placeholder whose
 reference and expanded number of tokens are recorded. Only built-in Spark
 functions are used.
 
-Every mark of the template begins with ``<|`` and a letter. Inside texts,
-references' types and roles ``<|`` is written ``<||``, so that no text can be
-taken for a mark and the output can be read back exactly.
+Every mark of the template begins with ``<|`` and ends with ``|>``. Inside texts,
+types and roles a ``<`` that could begin a mark is written ``<.``, also at the end
+of a part, where the next part could complete it. So no texts, however they are
+divided into parts, can be taken for a mark, and the output reads back exactly.
 
 Messages are ordered by turn, then by role and content where turns are equal;
 repeated rows are repeated messages. A null text, role or list of parts is
@@ -30,11 +31,16 @@ PART = "struct<type:string,text:string,reference:string,units:double>"
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("<||"))
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(?=[|.]|\z)", "<.")
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(text, F.lit("<||"), F.lit("<|"))
+    return F.replace(text, F.lit("<."), F.lit("<"))
+
+
+def escape_type(kind: Column) -> Column:
+    """The type of a placeholder, which must not end the placeholder's mark."""
+    return F.regexp_replace(escape(kind), r"\|(?=[>.]|\z)", "|.")
 
 
 def text_part(text: Column) -> Column:
@@ -59,7 +65,7 @@ def visit(part: Column, learned: Column) -> Column:
     """The output of one content part."""
     per_unit = F.coalesce(F.element_at(F.create_map(*(F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair)), F.coalesce(part["type"], F.lit(""))), F.lit(0.0))
     tokens = F.ceil(F.coalesce(part["units"], F.lit(1.0)) * per_unit)
-    placeholder = F.concat(F.lit("<|part:"), escape(part["type"]), F.lit("|>"))
+    placeholder = F.concat(F.lit("<|part:"), escape_type(part["type"]), F.lit("|>"))
     return F.when(part["type"] == "text", piece(escape(part["text"]), learned)).otherwise(piece(placeholder, None, part, tokens))
 
 
