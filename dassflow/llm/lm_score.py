@@ -1,11 +1,13 @@
 """Language-model scores by stupid backoff over the counts of the whole corpus.
 
 Every word and every run of two or three words has a count of its own, however
-rare it is. Words and runs are known by 64-bit hashes. The documents are dealt
-into parts that fit a worker. Each part sends its distinct hashes and their
-counts to the ranges that the hashes fall in, each range adds up what all parts
-sent and answers every part in the order it asked, and the part scores its
-documents. A part names a hash once, so a frequent run weighs no more than a
+rare it is. Words and runs are known by 56-bit hashes, of which a part in ten
+thousand would coincide among ten trillion runs. The documents are dealt into
+parts that fit a worker. Each part sends its distinct hashes and their counts to
+the ranges that the hashes fall in, each range adds up what all parts sent and
+answers every part in the order it asked, and the part scores its documents. A
+part sends nothing to ranges without a hash of its own, so the rows that are
+exchanged never outnumber the runs. A part names a hash once, so a frequent run weighs no more than a
 rare one, and neither the vocabulary nor the counts ever stand in one place.
 
 Each word but a text's first is scored after the two words before it, or the
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 BACKOFF = 0.4
 ORDER = 3  # words in the longest run that is counted
 PART_BYTES = 6 << 20  # of text
+HASH_BITS = 56  # that are exchanged
 
 SEPARATORS = bytes(x if chr(x).isalnum() or x > 127 else 32 for x in range(256))
 
@@ -99,14 +102,15 @@ def lm_scores(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_pairs`` and the mean log-``score`` of a pair's second word for every row of ``docs`` (doc_id, text)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    starts = np.array([(k << 64) // parts for k in range(parts)], np.uint64)  # of the ranges
+    starts = np.array([(k << HASH_BITS) // parts for k in range(parts)], np.uint64)  # of the ranges
 
     def ask(part: pa.Table) -> pa.Table:
         document, _, runs = runs_of(part["text"])
-        hashes, counts = np.unique(np.concatenate(runs), return_counts=True)
+        hashes, counts = np.unique(np.concatenate(runs) >> np.uint64(64 - HASH_BITS), return_counts=True)
         cuts = [*np.searchsorted(hashes, starts).tolist(), len(hashes)]
-        rows = [(packed(np.diff(hashes[a:b], prepend=np.uint64(0))), packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
-        found = {"part": [part["part"][0].as_py()] * parts, "range": range(parts), "words": [len(document)] * parts}
+        asked_of = [k for k in range(parts) if k == 0 or cuts[k] < cuts[k + 1]]  # the first range adds up the words of all parts
+        rows = [(packed(np.diff(hashes[cuts[k] : cuts[k + 1]], prepend=np.uint64(0))), packed(counts[cuts[k] : cuts[k + 1]])) for k in asked_of]
+        found = {"part": [part["part"][0].as_py()] * len(rows), "range": asked_of, "words": [len(document)] * len(rows)}
         return pa.table(found | dict(zip(("hashes", "counts"), zip(*rows))), asked)
 
     def answer(sent: pa.Table) -> pa.Table:
@@ -122,7 +126,7 @@ def lm_scores(docs: DataFrame) -> DataFrame:
         document, place, runs = runs_of(part["text"])
         answers = answers.sort_by("range")
         totals = np.concatenate([unpacked(x.as_py()) for x in answers["totals"]]).astype(np.int64)
-        _, which = np.unique(np.concatenate(runs), return_inverse=True)
+        _, which = np.unique(np.concatenate(runs) >> np.uint64(64 - HASH_BITS), return_inverse=True)
         which = np.split(which, ORDER)
         scores = np.zeros(len(document))
         for k in range(1, ORDER):
