@@ -104,16 +104,39 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
+def at_most(k: int, n: int, rate: float) -> float:
+    """Probability of at most ``k`` < ``n`` cases among ``n``, at a cost that doesn't grow with them.
+
+    It equals an incomplete beta function, evaluated by its continued fraction
+    (DLMF 8.17.22) on the side where that converges fast.
+    """
+    a, b, x = k + 1.0, float(n - k), rate
+    flipped = x > (a + 1) / (a + b + 2)
+    if flipped:
+        a, b, x = b, a, 1 - x
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)) / a
+    tiny = 1e-300
+    value, up, down = 1.0, 1.0, 0.0
+    for m in range(10_000):
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        even = (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2))
+        for term in (odd, even):
+            down = 1 / (1 + term * down or tiny)
+            up = 1 + term / up or tiny
+            value *= up * down
+        if abs(up * down - 1) < 1e-14:
+            break
+    return front / value if flipped else 1 - front / value
+
+
 def upper_bound(k: int, n: int, error: float) -> float:
     """Clopper-Pearson upper bound of a rate, of which ``k`` cases were seen in ``n``."""
     if k >= n:
         return 1.0
-    choose = np.array([math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) for i in range(k + 1)])
     low, high = k / n, 1.0
     for _ in range(50):
         rate = (low + high) / 2
-        terms = choose + np.arange(k + 1) * math.log(rate) + (n - np.arange(k + 1)) * math.log1p(-rate)
-        low, high = (rate, high) if np.exp(terms).sum() > error else (low, rate)
+        low, high = (rate, high) if at_most(k, n, rate) > error else (low, rate)
     return high
 
 
