@@ -11,9 +11,9 @@ Several reports can be computed in one pass: every row is expanded into one
 partial aggregation, which keeps the shuffle at one row per group per task.
 
 A report has as many rows as its categories (a few dozen at most), so the
-aggregated rows are gathered into one partition and sorted there
-(``in_order``) instead of range-partitioning them, which would cost a
-sampling job.
+aggregated rows are sent to one partition and sorted there (``in_order``)
+instead of range-partitioning them, which would cost a sampling job. The
+aggregation itself stays spread over all tasks.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def demographic_dimensions(spec: ScoringSpec, decode: DecodeSpec, education_null
 
 def in_order(aggregated: DataFrame, *keys: str | Column) -> DataFrame:
     """Sort a report's few aggregated rows in a single partition."""
-    return aggregated.coalesce(1).sortWithinPartitions(*keys)
+    return aggregated.repartition(1).sortWithinPartitions(*keys)
 
 
 def ordered_counts(df: DataFrame, dim: Dimension, count_name: str = "count") -> DataFrame:

@@ -4,10 +4,9 @@ A submission id can be loaded several times: identical re-sends and
 revisions with a later ``loaded_at``. The current copy is found without a
 window over the wide rows: a narrow aggregate picks the latest ``loaded_at``
 per id (partially aggregated map-side, so a hot id costs no more than a cold
-one), the wide rows are joined back on ``(response_id, loaded_at)``, and the
-remaining identical copies collapse in a ``distinct`` whose required
-clustering the join's partitioning already satisfies. That clustering also
-keeps adaptive execution from splitting the copies of one version.
+one), and the wide rows are joined back on ``(response_id, loaded_at)``.
+Identical copies of a version collapse in the tasks that read them, before the
+shuffle, so they never meet in one task.
 """
 
 from __future__ import annotations
@@ -78,12 +77,11 @@ def latest_of_each(rows: DataFrame) -> DataFrame:
 def current_responses(responses: DataFrame) -> DataFrame:
     """One row per submission id: its latest loaded version, as lists, with ``versions``.
 
-    The wide rows meet the narrow per-id aggregate in an equi-join on
-    ``(response_id, loaded_at)``; the remaining identical copies collapse in
-    a ``distinct`` that reuses the join's partitioning.
+    Copies collapse first; the join with the narrow per-id aggregate then
+    reuses their partitioning.
     """
     latest = latest_versions(responses).withColumnRenamed("latest", "loaded_at")
-    current = responses.join(latest, ["response_id", "loaded_at"]).distinct()
+    current = responses.dropDuplicates(["response_id", "loaded_at"]).join(latest, ["response_id", "loaded_at"])
     return current.select("response_id", "submitted_at", "loaded_at", *as_lists(), "versions")
 
 
@@ -95,39 +93,26 @@ def revision_diffs(responses: DataFrame) -> DataFrame:
     """Changed fields between consecutive versions of every revised submission.
 
     Only ids with more than one load time take part (a semi join on the
-    narrow version counts). Each version is unpivoted into one narrow
-    ``(column, value)`` row per field before the window, so the window is
-    partitioned by id and column: a heavily revised id spreads over as many
-    partitions as there are fields, and identical copies collapse in a
-    narrow ``distinct``.
+    narrow version counts), and copies collapse before the shuffle. Versions are
+    paired as whole rows, one for each nightly load at most, and only the
+    fields that differ become rows of their own.
     """
     revised = latest_versions(responses).where(F.col("versions") > 1).select("response_id")
     fields = ["submitted_at"] + wide_columns()
     types = dict(responses.dtypes)
-    cells = _cells(tuple((c, types[c]) for c in fields))
-    long = (
-        responses.join(revised, "response_id", "left_semi")
-        .select("response_id", "loaded_at", F.inline(cells))
-        .distinct()
-    )
-    w = Window.partitionBy("response_id", "column").orderBy("loaded_at")
-    paired = long.select(
-        "response_id",
-        F.lag("loaded_at").over(w).alias("from_loaded_at"),
-        F.col("loaded_at").alias("to_loaded_at"),
-        "column",
-        F.lag("value").over(w).alias("old_value"),
-        F.col("value").alias("new_value"),
-    )
-    return paired.where(F.col("from_loaded_at").isNotNull() & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+    texts = _texts(tuple((c, types[c]) for c in fields))
+    rows = responses.join(revised, "response_id", "left_semi").dropDuplicates(["response_id", "loaded_at"]).select("response_id", "loaded_at", texts.alias("new"))
+    w = Window.partitionBy("response_id").orderBy("loaded_at")
+    paired = rows.select("response_id", F.lag("loaded_at").over(w).alias("from_loaded_at"), F.col("loaded_at").alias("to_loaded_at"), F.lag("new").over(w).alias("old"), "new")
+    cells = F.arrays_zip(F.array(*map(F.lit, fields)).alias("column"), F.col("old").alias("old_value"), F.col("new").alias("new_value"))
+    changed = F.filter(cells, lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
+    return paired.where("from_loaded_at is not null").select("response_id", "from_loaded_at", "to_loaded_at", F.inline(changed))
 
 
 @per_context
-def _cells(typed_fields: tuple[tuple[str, str], ...]) -> Column:
-    """One ``(column, value as text)`` struct per field."""
-    return F.array(*[
-        F.struct(F.lit(c).alias("column"), _text(F.col(c), dtype).alias("value")) for c, dtype in typed_fields
-    ])
+def _texts(typed_fields: tuple[tuple[str, str], ...]) -> Column:
+    """All fields as text, in order."""
+    return F.array(*[_text(F.col(c), dtype) for c, dtype in typed_fields])
 
 
 def merge_exports(current: DataFrame, exports: DataFrame) -> DataFrame:

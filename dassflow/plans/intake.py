@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dassflow.operators import quality, versions
 from dassflow.operators.speccheck import spec_check as spec_problems_of
@@ -14,7 +15,7 @@ from dassflow.sources.files import read_delimited, write_delimited, write_new_ta
 
 def parsed_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every export line of ``base`` classified as header, blank, valid or rejected."""
-    return exports.classify_lines(tables.response_lines(spark, base))
+    return exports.classify_lines(exports.in_declared_order(tables.response_lines(spark, base)))
 
 
 def load_exports(lines: DataFrame, target: str, quarantine: str) -> tuple[str, str]:
@@ -23,7 +24,7 @@ def load_exports(lines: DataFrame, target: str, quarantine: str) -> tuple[str, s
     Both targets must not exist yet. The parse is persisted for the two
     writes and released afterwards.
     """
-    classified = exports.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = exports.classify_lines(exports.in_declared_order(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_new_table(exports.typed_rows(classified), target)
         write_new_table(exports.bad_lines(classified), quarantine)
@@ -84,8 +85,7 @@ def merge_into(current: DataFrame, export_rows: DataFrame, target: str) -> DataF
 def merge_exports_into_responses(spark: SparkSession, base: str) -> DataFrame:
     """Upsert parsed exports into the current copy of responses; returns the written table."""
     current = versions.current_responses(tables.responses(spark, base))
-    parsed = exports.typed_rows(parsed_lines(spark, base))
-    return merge_into(current, parsed, fresh_path(spark, "merged"))
+    return merge_into(current, export_lines_to_table(spark, base), fresh_path(spark, "merged"))
 
 
 def validate_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -129,9 +129,12 @@ def tsv_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
     This is the text-to-columnar conversion step of the original analysis,
     run in reverse as well: the text is written once and parsed with an
-    explicit schema, so no inference pass reads the data twice.
+    explicit schema, so no inference pass reads the data twice. Files are only
+    read whole, each in one task, if a text holds a line break.
     """
     responses = tables.responses(spark, base)
+    texts = [F.col(c) for c, kind in responses.dtypes if kind == "string"]
+    broken = not responses.where(F.concat_ws(" ", *texts).rlike(r"[\r\n]")).isEmpty()
     path = fresh_path(spark, "responses_tsv")
     write_delimited(responses, path)
-    return read_delimited(spark, path, schema=responses.schema)
+    return read_delimited(spark, path, schema=responses.schema, multi_line=broken)

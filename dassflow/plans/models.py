@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dassflow.functions.scoring import band_position
 from dassflow.models import features, forest, severity, store
 from dassflow.operators.profiles import stress_baseline
-from dassflow.plans import survey
+from dassflow.plans import intake, survey
 from dassflow.runtime import fresh_path
 from dassflow.sources import exports, tables
 from dassflow.specs import as_coded_scoring_spec
@@ -116,7 +116,7 @@ def short_form_stress_predictions(spark: SparkSession, base: str) -> DataFrame:
 def export_rows(spark: SparkSession, base: str) -> DataFrame:
     """The predictors of every valid export line."""
     scoring, _ = tables.specs(spark, base)
-    parsed = exports.typed_rows(exports.classify_lines(tables.response_lines(spark, base)))
+    parsed = exports.typed_rows(intake.parsed_lines(spark, base))
     return features.model_input(exports.wide_rows(parsed), scoring, SHORT_FORM.target, keys=EXPORT_KEYS)
 
 

@@ -12,7 +12,7 @@ from dassflow.operators.speccheck import checked_specs
 from dassflow.runtime import fresh_path
 from dassflow.sources import tables
 from dassflow.sources.files import write_new_table
-from dassflow.specs import DecodeSpec, ScoringSpec, as_coded_decode_spec, as_coded_scoring_spec
+from dassflow.specs import BACKGROUND_COLUMNS, DecodeSpec, ScoringSpec, as_coded_decode_spec, as_coded_scoring_spec
 
 
 def load(spark: SparkSession, base: str) -> tuple[DataFrame, ScoringSpec, DecodeSpec]:
@@ -124,6 +124,13 @@ def all_demographic_reports(spark: SparkSession, base: str) -> DataFrame:
     return reports.all_demographic_reports(rows, scoring, decode)
 
 
+def questionnaire_columns(spark: SparkSession, base: str) -> DataFrame:
+    """The column families that the analysis works on: both questionnaires, then the background."""
+    from dassflow.operators.columns import select_families
+
+    return select_families(tables.responses(spark, base), ["TIPI", "Q"], ["response_id", *BACKGROUND_COLUMNS])
+
+
 def preview_decoded(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The first ``n`` decoded rows by response id and load time (a top-k preview)."""
     rows, _, _ = decoded(spark, base)

@@ -28,11 +28,14 @@ def read_delimited(
     schema: StructType | None = None,
     sep: str = "\t",
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text; bare empty fields are NULL, quoted ones empty strings, and malformed values fail the read.
 
     Fields holding the separator, quotes or line breaks are double-quoted, as
-    ``write_delimited`` writes them; white space is kept exactly. With a schema
+    ``write_delimited`` writes them; white space is kept exactly. Fields with
+    line breaks need ``multi_line``, which reads each file in one task. Without it
+    large files are split, and lines of separators and white space alone are skipped. With a schema
     no inference pass runs over the data. Without one, types are inferred as
     the original analysis did.
     """
@@ -44,7 +47,7 @@ def read_delimited(
         .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

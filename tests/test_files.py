@@ -48,7 +48,7 @@ def test_hand_written_file_keeps_commas_and_rejects_tokens(spark):
         fh.write("age\tmajor\n21\tLaw, Politics\n\t\n")
     with open(bad, "w") as fh:
         fh.write("age\tmajor\ntwenty\tArt\n")
-    rows = read_delimited(spark, good, schema="age int, major string").collect()
+    rows = read_delimited(spark, good, schema="age int, major string", multi_line=True).collect()
     assert [(r.age, r.major) for r in rows] == [(21, "Law, Politics"), (None, None)]
     with pytest.raises(Exception, match="(?i)malformed|parse|cast|FAILFAST"):
         read_delimited(spark, bad, schema="age int, major string").collect()
@@ -58,4 +58,4 @@ def test_empty_strings_and_nulls_stay_apart(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="dassflow-empty-"), "table")
     rows = [(1, ""), (2, None), (3, "a")]
     write_delimited(spark.createDataFrame(rows, "id int, text string"), target)
-    assert sorted(tuple(row) for row in read_delimited(spark, target, schema="id int, text string").collect()) == rows
+    assert sorted(tuple(row) for row in read_delimited(spark, target, schema="id int, text string", multi_line=True).collect()) == rows

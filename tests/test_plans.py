@@ -7,6 +7,7 @@ import re
 from dassflow.operators.decoding import decode_demographics
 from dassflow.operators.reports import severity_distribution
 from dassflow.operators.scoring import score_respondents
+from dassflow.operators.versions import current_responses, revision_diffs
 from dassflow.sources import tables
 
 
@@ -53,3 +54,19 @@ def test_broadcast_only_below_the_checked_size(spark):
 
     assert hinted(small_side(side, limit=100))
     assert not hinted(small_side(side, limit=10))
+
+
+def test_copies_collapse_before_the_shuffle(spark, small):
+    text = plan(current_responses(tables.responses(spark, small)))
+    assert re.search(r"Functions \[\d+\]: \[partial_first", text)
+
+
+def test_reports_aggregate_in_all_tasks(spark, small):
+    scoring, _ = tables.specs(spark, small)
+    text = plan(severity_distribution(score_respondents(tables.responses(spark, small), scoring), scoring, "stress"))
+    assert "Coalesce" not in text and "SinglePartition" in text  # only the finished groups meet
+
+
+def test_revisions_pair_whole_versions(spark, small):
+    tree = plan(revision_diffs(tables.responses(spark, small))).split("\n\n")[0]
+    assert tree.index("Generate") < tree.index("Window") < tree.index("Exchange")  # from the last step to the first
