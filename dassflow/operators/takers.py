@@ -16,6 +16,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dassflow.operators.versions import without_copies
+
 ANSWERS = tuple(f"Q{j}A" for j in range(1, 43))
 BACKGROUND = ("country", "gender", "engnat", "race", "hand")
 DAYS, DIFFERENT = 90, 5
@@ -37,7 +39,7 @@ def repeat_takers(responses: DataFrame, days: int = DAYS, different: int = DIFFE
     A taking is a distinct ``(response_id, loaded_at)``; identical copies count
     once. The earlier taking comes first, then the lesser id.
     """
-    takings = responses.select("response_id", "loaded_at", *background, F.array(*ANSWERS).alias("answers")).dropDuplicates(["response_id", "loaded_at"])
+    takings = without_copies(responses.select("response_id", "loaded_at", *background, F.array(*ANSWERS).alias("answers")))
     bands = different + AGREEING_BANDS
     span = days * 86_400_000_000
     # Hashes only find candidates, so it is harmless that a NULL leaves them as they are.

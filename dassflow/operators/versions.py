@@ -63,6 +63,12 @@ def latest_versions(responses: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """One row for each version; rows with equal id and load time are copies, and collapse before the shuffle."""
+    keys = ("response_id", "loaded_at")
+    return rows.groupBy(*keys).agg(*(F.first(c).alias(c) for c in rows.columns if c not in keys))
+
+
 def latest_of_each(rows: DataFrame) -> DataFrame:
     """The latest loaded of each id's ``rows``, for narrow rows.
 
@@ -81,7 +87,7 @@ def current_responses(responses: DataFrame) -> DataFrame:
     reuses their partitioning.
     """
     latest = latest_versions(responses).withColumnRenamed("latest", "loaded_at")
-    current = responses.dropDuplicates(["response_id", "loaded_at"]).join(latest, ["response_id", "loaded_at"])
+    current = without_copies(responses).join(latest, ["response_id", "loaded_at"])
     return current.select("response_id", "submitted_at", "loaded_at", *as_lists(), "versions")
 
 
@@ -101,7 +107,7 @@ def revision_diffs(responses: DataFrame) -> DataFrame:
     fields = ["submitted_at"] + wide_columns()
     types = dict(responses.dtypes)
     texts = _texts(tuple((c, types[c]) for c in fields))
-    rows = responses.join(revised, "response_id", "left_semi").dropDuplicates(["response_id", "loaded_at"]).select("response_id", "loaded_at", texts.alias("new"))
+    rows = without_copies(responses.join(revised, "response_id", "left_semi")).select("response_id", "loaded_at", texts.alias("new"))
     w = Window.partitionBy("response_id").orderBy("loaded_at")
     paired = rows.select("response_id", F.lag("loaded_at").over(w).alias("from_loaded_at"), F.col("loaded_at").alias("to_loaded_at"), F.lag("new").over(w).alias("old"), "new")
     cells = F.arrays_zip(F.array(*map(F.lit, fields)).alias("column"), F.col("old").alias("old_value"), F.col("new").alias("new_value"))
