@@ -21,6 +21,7 @@ from dassflow.llm.quality import quality_verdicts
 from dassflow.llm.simhash import near_duplicates
 from dassflow.llm.tokenfile import read_token_files, write_token_files
 from dassflow.llm.toxicity import fit_lexicon, toxicity_of
+from dassflow.llm.url_lists import page_verdicts
 from dassflow.runtime import fresh_path
 from dassflow.sources.tables import read_table
 
@@ -105,6 +106,12 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     return lm_scores(read_table(spark, base, "documents"))
 
 
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Entries of the block and allow lists that covered each captured page when it was fetched, and the verdict."""
+    captures = read_table(spark, base, "page_captures").select("capture_id", "url", "fetched_at")
+    return page_verdicts(captures, read_table(spark, base, "url_list_entries")).select("capture_id", "entry_ids", "verdict")
+
+
 def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Encode every document, decode its ids, and give the number of ids and digests of both."""
     encode, decode = byte_bpe(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
