@@ -8,7 +8,9 @@ does not count. One Aho-Corasick pass finds them all; the longest match at a
 word decides. The sum of the weights, in itself and by length, gives the score
 through a logistic curve.
 
-Lexicon and curve are fitted on at most ``SAMPLE`` labelled documents. Null
+Lexicon and curve are fitted on at most ``SAMPLE`` labelled documents. The
+lexicon keeps every term that is in ``LEAST_DOCUMENTS`` toxic ones and weighs
+``LEAST_WEIGHT`` or more; only the sample bounds their number. Null
 and empty texts score like texts without a hit. Without labels of both kinds
 every score is 0.
 """
@@ -29,11 +31,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dassflow.llm.sampling import bounded_sample
+from dassflow.runtime import fresh_path
 
 SAMPLE = 20_000
-LEXICON_TERMS = 5_000
-LEAST_DOCUMENTS = 4
-LEAST_WEIGHT = 1.5
+FOLDS = 5
+LEAST_DOCUMENTS = 3
+LEAST_WEIGHT = 3.0  # about twenty times likelier in toxic documents
 BEGINNINGS = range(4, 10)  # lengths of the word beginnings that may become terms
 
 # What looks like a Latin letter: digits and signs, Cyrillic, Greek. l and i count as one letter.
@@ -118,53 +121,67 @@ def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 def fit_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learn from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    Two thirds of the sample choose the terms and their weights, the rest fits
-    the curve. ``exceptions`` are phrases beside the learned ones.
+    The whole sample chooses the terms. For the curve each of ``FOLDS`` parts is
+    measured with a lexicon of the other parts, so that every label serves both
+    and few are enough. ``exceptions`` are phrases beside the learned ones.
     """
+    spark = docs.sparkSession
     chosen = bounded_sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic", F.lit(0).alias("all")), "doc_id", "all", SAMPLE).drop("all")
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("fits_curve", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3)) == 0)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(FOLDS)).cast("int"))
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
+        seen = Counter()
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[toxic].update(["", *terms_of(fold(text))])
-                if len(seen[0]) > 250_000:
-                    yield from counted(seen)
-                    seen = (Counter(), Counter())
-        yield from counted(seen)
-
-    def counted(seen: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
-        names = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[x] for x in names], pa.int64()) for c in seen)], ["term", "clean", "toxic"])
-
-    terms = sample.where("not fits_curve").select("text", "toxic").mapInArrow(count_terms, "term string, clean long, toxic long")
-    terms = terms.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(f"clean + toxic >= {LEAST_DOCUMENTS}").persist()
-    whole = terms.where("term = ''").first()
-    if not whole or not whole.clean or not whole.toxic:
-        terms.unpersist()
+            for text, toxic, fold_of in zip(*(batch.column(name).to_pylist() for name in ("text", "toxic", "fold"))):
+                seen.update((term, 2 * fold_of + toxic) for term in ["", *terms_of(fold(text))])
+                if len(seen) > 250_000:
+                    yield counted(seen)
+                    seen = Counter()
+        yield counted(seen)
+
+    def counted(seen: Counter) -> pa.RecordBatch:
+        terms, groups = zip(*seen) if seen else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(groups, pa.int32()), pa.array(seen.values(), pa.int64())], ["term", "group", "n"])
+
+    terms_path = fresh_path(spark, "toxicity-terms")
+    by_group = [F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)).alias(f"n{g}") for g in range(2 * FOLDS)]
+    terms = sample.select("text", "toxic", "fold").mapInArrow(count_terms, "term string, group int, n long").groupBy("term").agg(*by_group)
+    terms.where(sum(F.col(f"n{g}") for g in range(2 * FOLDS)) >= LEAST_DOCUMENTS).write.parquet(terms_path)
+    terms = spark.read.parquet(terms_path)
+    documents = terms.where("term = ''").first()
+    if not documents or not all(sum(documents[1 + toxic :: 2]) for toxic in (0, 1)):
         return Lexicon({}, ())
-    odds = F.log((F.col("toxic") + 0.5) / (whole.toxic + 1)) - F.log((F.col("clean") + 0.5) / (whole.clean + 1))
-    rated = terms.where("term != ''").withColumn("weight", odds)
-    strong = rated.where(f"toxic >= {LEAST_DOCUMENTS} and weight >= {LEAST_WEIGHT}")
-    weights = {row.term: row.weight for row in strong.orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(LEXICON_TERMS).collect()}
+
+    strong, harmless = [], []  # for the lexicon without each fold, and the one of all
+    for left_out in range(FOLDS + 1):
+        groups = [[2 * k + toxic for k in range(FOLDS) if k != left_out] for toxic in (0, 1)]
+        clean, toxic = (sum(F.col(f"n{g}") for g in of) for of in groups)
+        n_clean, n_toxic = (sum(documents[f"n{g}"] for g in of) for of in groups)
+        weight = F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((clean + 0.5) / (n_clean + 1))
+        strong.append(F.when((toxic >= LEAST_DOCUMENTS) & (weight >= LEAST_WEIGHT), weight))
+        harmless.append(weight < 0.5)
+    rated = terms.where("term != ''").select("term", F.array(*strong).alias("weights"), F.array(*harmless).alias("harmless"))
+    weights = {row.term: row.weights for row in rated.where(F.exists("weights", lambda w: w.isNotNull())).select("term", "weights").collect()}
     # Words of clean documents that begin like a term of the lexicon.
-    stems = docs.sparkSession.createDataFrame([(term,) for term in weights] or [("",)], "stem string")
-    clean_words = rated.where("endswith(term, ' ') and weight < 0.5").select("term", "clean", F.explode(F.transform(F.sequence(F.lit(5), F.length("term")), lambda k: F.substring("term", F.lit(1), k))).alias("stem"))
-    learned = clean_words.join(F.broadcast(stems), "stem").groupBy("term").agg(F.max("clean").alias("clean")).orderBy(F.desc("clean"), "term").limit(LEXICON_TERMS).collect()
-    terms.unpersist()
-    known = {*(row.term for row in learned), *map(fold, exceptions)} - {*weights, "  "}
-    lexicon = Lexicon(weights, tuple(sorted(known)))
+    stems = spark.createDataFrame([(term,) for term in weights] or [("",)], "stem string")
+    beginnings = F.transform(F.sequence(F.lit(5), F.length("term")), lambda k: F.substring("term", F.lit(1), k))
+    clean_words = rated.where(F.endswith("term", F.lit(" ")) & F.exists("harmless", lambda h: h)).select("term", "harmless", F.explode(beginnings).alias("stem"))
+    learned = clean_words.join(F.broadcast(stems), "stem").collect()
+
+    def without(left_out: int) -> Lexicon:
+        own = {term: found[left_out] for term, found in weights.items() if found[left_out] is not None}
+        known = {row.term for row in learned if row.harmless[left_out] and row.stem in own}
+        return Lexicon(own, tuple(sorted({*known, *map(fold, exceptions)} - {*own, "  "})))
+
+    lexicons = [without(k) for k in range(FOLDS + 1)]
 
     @F.arrow_udf("array<double>")
-    def measured(texts: pa.Array) -> pa.Array:
-        return pa.array([lexicon.measures(text.as_py()) for text in texts], pa.list_(pa.float64()))
+    def measured(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        return pa.array([lexicons[k].measures(text) for text, k in zip(texts.to_pylist(), folds.to_pylist())], pa.list_(pa.float64()))
 
-    rows = sample.where("fits_curve").select("toxic", measured("text").alias("x")).collect()
-    if len({row.toxic for row in rows}) < 2:
-        return Lexicon({}, ())
+    rows = sample.select("toxic", measured("text", "fold").alias("x")).collect()
     curve = fit_curve(np.array([row.x for row in rows]), np.array([row.toxic for row in rows], float))
-    return Lexicon(weights, lexicon.exceptions, tuple(curve.tolist()))
+    return Lexicon(lexicons[FOLDS].weights, lexicons[FOLDS].exceptions, tuple(curve.tolist()))
 
 
 def toxicity_of(lexicon: Lexicon) -> Callable[[Column], Column]:
