@@ -107,3 +107,8 @@ def test_original_model_accounts_for_every_row(spark, medium):
     row = models.stress_model_as_coded(spark, medium).first()
     assert row.n_train + row.n_test + row.n_left_out == tables.responses(spark, medium).count()
     assert row.train_rmse < row.test_rmse < row.baseline_rmse
+
+
+def test_exchanged_histograms_are_bounded():
+    assert [forest.partitions_for(rows) for rows in (0, 50_000)] == [1, 6]
+    assert forest.partitions_for(5_000_000) == forest.partitions_for(30_000_000) == forest.MOST_PARTITIONS
