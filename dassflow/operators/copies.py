@@ -13,7 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dassflow.runtime import fresh_path, small_side
+
 RANGE_IDS = 10_000  # values of the first key column in a range
+KEYS_TO_BROADCAST = 2_000_000  # keys are a few numbers each, and the rows they pick are wide
 
 
 def row_digest(columns: list[str]) -> list[Column]:
@@ -31,6 +34,13 @@ def differing(first: DataFrame, second: DataFrame, keys: list[str], columns: lis
     return joined.select(*(F.coalesce(f"x.{k}", f"y.{k}").alias(k) for k in keys))
 
 
+def written(keys: DataFrame) -> DataFrame:
+    """Keys stored once, so that the tasks which read the tables can pick rows by them before any shuffle."""
+    path = fresh_path(keys.sparkSession, "differing-keys")
+    keys.write.parquet(path)
+    return small_side(keys.sparkSession.read.parquet(path), KEYS_TO_BROADCAST)
+
+
 def only_those(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     same = reduce(Column.__and__, (rows[k].eqNullSafe(wanted[k]) for k in wanted.columns))
     return rows.join(wanted, same, "left_semi")
@@ -46,10 +56,10 @@ def compare_copies(first: DataFrame, second: DataFrame, keys: list[str], range_i
     if sorted(columns) != sorted(second.columns):
         raise ValueError("the tables have different columns")
     ranged = [side.select(*columns, F.floor(F.col(keys[0]) / range_ids).alias("_range")) for side in (first, second)]
-    ranges = differing(*ranged, ["_range"], columns)
+    ranges = written(differing(*ranged, ["_range"], columns))
     within = [only_those(side, ranges) for side in ranged]
-    changed = differing(*within, keys, columns)
-    rows = [only_those(side, changed).select(*columns, F.lit(sign).alias("_sign")) for side, sign in zip(within, (1, -1))]
+    changed = written(differing(*within, keys, columns))
+    rows = [only_those(side, changed).select(*columns, F.lit(sign).alias("_sign")) for side, sign in zip((first, second), (1, -1))]
     unpaired = rows[0].union(rows[1]).groupBy(*columns).agg(F.sum("_sign").alias("_left")).where("_left != 0")
     return unpaired.groupBy(*keys).agg(
         F.sum(F.greatest("_left", F.lit(0))).alias("only_first"), F.sum(F.greatest(-F.col("_left"), F.lit(0))).alias("only_second")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from dassflow.operators.copies import compare_copies
 from dassflow.operators.decoding import decode_demographics
 from dassflow.operators.reports import severity_distribution
 from dassflow.operators.scoring import score_respondents
@@ -70,3 +71,14 @@ def test_reports_aggregate_in_all_tasks(spark, small):
 def test_revisions_pair_whole_versions(spark, small):
     tree = plan(revision_diffs(tables.responses(spark, small))).split("\n\n")[0]
     assert tree.index("Generate") < tree.index("Window") < tree.index("Exchange")  # from the last step to the first
+
+
+def test_compared_rows_are_picked_before_the_shuffle(spark):
+    rows = spark.range(100).selectExpr("id", "id % 7 as a")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to broadcast
+    try:
+        text = plan(compare_copies(rows, rows.where("id != 5"), ["id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
