@@ -109,6 +109,15 @@ def test_original_model_accounts_for_every_row(spark, medium):
     assert row.train_rmse < row.test_rmse < row.baseline_rmse
 
 
+def test_rows_keep_their_place_in_growing_trees(spark, small, monkeypatch):
+    fitted = models.fitted_forest(spark, small, models.SHORT_FORM)
+    assert fitted.model.getCacheNodeIds()
+    plain = forest.RandomForestRegressor
+    monkeypatch.setattr(forest, "RandomForestRegressor", lambda **settings: plain(**settings | {"cacheNodeIds": False}))
+    trees = lambda model: model.toDebugString.split("\n", 1)[1]  # the first line names the model
+    assert trees(forest.grow(fitted.train, models.SHORT_FORM)) == trees(fitted.model)
+
+
 def test_exchanged_histograms_are_bounded():
     assert [forest.partitions_for(rows) for rows in (0, 50_000)] == [1, 6]
     assert forest.partitions_for(5_000_000) == forest.partitions_for(30_000_000) == forest.MOST_PARTITIONS
