@@ -7,10 +7,14 @@ that differ in at most ``k`` answers agree in all but ``k`` bands at least. Ever
 taking is filed under each choice of that many bands, together with its
 background and time period. So one frequent country is spread over as many
 keys as people answer differently, and no matching pair is missed.
+
+Takings travel with their answers packed into two numbers, three bits for each
+answer, so that candidates are compared by a few bit operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +30,34 @@ DAYS, DIFFERENT = 90, 5
 # More give fewer false candidates, but file each taking under more keys.
 AGREEING_BANDS = 1
 
+# Answers in one packed number, and the codes of what isn't an answer from 0 to GREATEST.
+PACKED, GREATEST, MISSING, OTHER = 21, 5, 6, 7
+
+
+def packed(answers: tuple[str, ...]) -> Column:
+    """The codes of up to ``PACKED`` answers in one number; unequal codes mean unequal answers."""
+    codes = (F.when(F.col(a).between(0, GREATEST), F.col(a)).when(F.col(a).isNull(), MISSING).otherwise(OTHER).cast("bigint") for a in answers)
+    return reduce(Column.bitwiseOR, (F.shiftleft(code, 3 * i) for i, code in enumerate(codes)))
+
+
+def unequal_codes(a: Column, b: Column) -> Column:
+    """How many of the codes packed into ``a`` and ``b`` differ."""
+    bits = a.bitwiseXOR(b)
+    any_bit = bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseOR(F.shiftrightunsigned(bits, 2))
+    return F.bit_count(any_bit.bitwiseAND(F.lit(sum(1 << 3 * i for i in range(PACKED)))))
+
 
 def filed_under(bands: int, agreeing: int) -> Column:
-    """The hashes of each choice of ``agreeing`` bands, from the hashes of all."""
-    chosen = [F.xxhash64(*(F.get("band_hashes", F.lit(band)) for band in choice)) for choice in combinations(range(bands), agreeing)]
-    return F.posexplode(F.array(*chosen)).alias("choice", "key")
+    """The hashes of each choice of ``agreeing`` bands of the packed answers."""
+
+    def part(chosen: tuple[int, ...], start: int) -> Column:
+        places = (i for i in range(PACKED) if (start + i) % bands in chosen)
+        return F.lit(sum(7 << 3 * i for i in places)).cast("bigint")
+
+    return F.array(*(
+        F.xxhash64(F.lit(number), F.col("low").bitwiseAND(part(chosen, 0)), F.col("high").bitwiseAND(part(chosen, PACKED)))
+        for number, chosen in enumerate(combinations(range(bands), agreeing))
+    ))
 
 
 def repeat_takers(responses: DataFrame, days: int = DAYS, different: int = DIFFERENT, background: tuple[str, ...] = BACKGROUND) -> DataFrame:
@@ -39,26 +66,34 @@ def repeat_takers(responses: DataFrame, days: int = DAYS, different: int = DIFFE
     A taking is a distinct ``(response_id, loaded_at)``; identical copies count
     once. The earlier taking comes first, then the lesser id.
     """
-    takings = without_copies(responses.select("response_id", "loaded_at", *background, F.array(*ANSWERS).alias("answers")))
     bands = different + AGREEING_BANDS
     span = days * 86_400_000_000
+    # Answers that share the code OTHER may still differ, so takings with such answers keep all as they are.
+    others = reduce(Column.__or__, (~F.col(a).between(0, GREATEST) for a in ANSWERS))
+    takings = without_copies(responses.select(
+        "response_id", "loaded_at", F.struct(*background).alias("background"), packed(ANSWERS[:PACKED]).alias("low"),
+        packed(ANSWERS[PACKED:]).alias("high"), F.when(others, F.array(*ANSWERS)).alias("answers"),
+    ))
+    period = F.floor(F.unix_micros("loaded_at") / span)
     # Hashes only find candidates, so it is harmless that a NULL leaves them as they are.
-    hashed = takings.select(
-        "response_id", "loaded_at", "answers", F.xxhash64(*background).alias("who"), F.struct(*background).alias("background"),
-        F.floor(F.unix_micros("loaded_at") / span).alias("period"), F.array(*(F.xxhash64(*(F.get("answers", F.lit(i)) for i in range(band, len(ANSWERS), bands))) for band in range(bands))).alias("band_hashes"),
-    )
-    filed = hashed.select("response_id", "loaded_at", "answers", "who", "background", "period", filed_under(bands, AGREEING_BANDS))
+    filed = takings.withColumn("choice", F.explode(filed_under(bands, AGREEING_BANDS)))
+
+    def keyed(rows: DataFrame, in_period: Column) -> DataFrame:
+        return rows.withColumn("key", F.xxhash64("choice", "background", in_period)).drop("choice")
+
     # The later of two takings lies in the earlier one's period or the next.
-    first = filed.alias("a")
-    second = filed.withColumn("period", F.explode(F.array(F.col("period"), F.col("period") - 1))).alias("b")
+    first = keyed(filed, period).alias("a")
+    second = keyed(filed.withColumn("period", F.explode(F.array(period, period - 1))), F.col("period")).drop("period").alias("b")
+    coded = unequal_codes(F.col("a.low"), F.col("b.low")) + unequal_codes(F.col("a.high"), F.col("b.high"))
     later = F.struct("a.loaded_at", "a.response_id") < F.struct("b.loaded_at", "b.response_id")
     near = F.unix_micros("b.loaded_at") - F.unix_micros("a.loaded_at") <= span
     agree = F.col("a.background").eqNullSafe(F.col("b.background"))
     unequal = sum((~F.get("a.answers", F.lit(i)).eqNullSafe(F.get("b.answers", F.lit(i)))).cast("int") for i in range(len(ANSWERS)))
-    met = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("who", "period", "choice", "key")]
-    pairs = first.join(second, [*met, later, near, agree]).withColumn("n_different", unequal).where(F.col("n_different") <= different)
+    n_different = F.when(F.col("a.answers").isNotNull() & F.col("b.answers").isNotNull(), unequal).otherwise(coded)
+    # Sizes are estimated without the many keys of each taking, so Spark would broadcast too large a side.
+    pairs = first.join(second.hint("merge"), [F.col("a.key") == F.col("b.key"), coded <= different, near, later, agree])
     # A pair meets under every choice of bands in which it agrees.
-    return pairs.select(
+    return pairs.withColumn("n_different", n_different.cast("int")).where(F.col("n_different") <= different).select(
         F.col("a.response_id").alias("first_id"), F.col("a.loaded_at").alias("first_loaded_at"),
         F.col("b.response_id").alias("second_id"), F.col("b.loaded_at").alias("second_loaded_at"), "n_different",
     ).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import random
 from collections import Counter
@@ -13,6 +14,7 @@ from dassflow.operators.adjusted import adjusted_means
 from dassflow.operators.copies import compare_copies
 from dassflow.operators.majors import top_majors
 from dassflow.operators.release import hide, release_counts, uncertain
+from dassflow.operators.takers import ANSWERS, BACKGROUND, repeat_takers
 
 
 def test_adjusted_means_equal_predictions_of_a_dense_fit(spark):
@@ -111,3 +113,26 @@ def test_frequent_majors_stay_within_the_stated_error(spark):
     assert all(n <= least + large[0].max_error for m, n in true.items() if m not in {r.major_key for r in large})
     assert sorted((r["rank"], r.major_key, r.approx_n, r.max_error) for r in found if r.country == "B") == [(1, "x", 2, 0), (2, "y", 1, 0)]
     assert [(r.major_key, r.approx_n) for r in found if r.country is None] == [("z", 1)]
+
+
+def test_repeat_takers_compare_answers_of_any_value_without_a_broadcast(spark, tmp_path):
+    draw, values = random.Random(5), (None, -1, 0, 1, 4, 5, 6, 7, 9, 2**31 - 1)
+    start = datetime.datetime(2018, 1, 1)
+    base = [draw.choice(values) for _ in ANSWERS]
+    rows = []
+    for i in range(60):
+        answers = list(base)
+        for place in draw.sample(range(len(ANSWERS)), draw.randint(0, 5)):
+            answers[place] = draw.choice(values)
+        rows.append((i, start + datetime.timedelta(days=draw.choice((0, 60, 90, 91, 150))), draw.choice(("US", None)), 1, None, 2, 1, *answers))
+    schema = ", ".join(["response_id long, loaded_at timestamp, country string", *(f"{c} int" for c in (*BACKGROUND[1:], *ANSWERS))])
+    spark.createDataFrame(rows + rows[:5], schema).write.parquet(f"{tmp_path}/rows")  # stored rows have a known, small size
+    found = repeat_takers(spark.read.parquet(f"{tmp_path}/rows"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = set()
+    for a, b in itertools.combinations(sorted(rows, key=lambda row: (row[1], row[0])), 2):
+        n = sum(x != y for x, y in zip(a[7:], b[7:]))
+        if a[2:7] == b[2:7] and b[1] - a[1] <= datetime.timedelta(days=90) and n <= 5:
+            expected.add((a[0], b[0], n))
+    pairs = [(r.first_id, r.second_id, r.n_different) for r in found.collect()]
+    assert expected and len(pairs) == len(expected) and set(pairs) == expected
