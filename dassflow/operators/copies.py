@@ -1,9 +1,9 @@
 """Compare two copies of a table as multisets of rows.
 
-Equal tables should cost little, so the copies are compared by digests first:
-of ranges of keys, then of the single keys in ranges that differ, and only the
-rows of keys that differ are compared in full. Digests add up hashes, so neither
-the order of rows nor their partitions matter, and repeated rows count.
+Rows are compared by 128 bits of hashes, so that only keys and hashes are shuffled.
+Equal tables should cost little, so the hashes are first added up over ranges of
+keys, and single rows are paired only in ranges that differ. Neither the order of
+rows nor their partitions matter, and repeated rows count.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ RANGE_IDS = 10_000  # values of the first key column in a range
 KEYS_TO_BROADCAST = 2_000_000  # keys are a few numbers each, and the rows they pick are wide
 
 
-def row_digest(columns: list[str]) -> list[Column]:
-    """A row count and two sums of 64-bit hashes, the second of the columns in reverse."""
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, the second of the columns in reverse."""
     missing = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))  # hashes skip NULL
-    exact = lambda names: F.xxhash64(missing, *names).cast("decimal(38,0)")
-    return [F.count(F.lit(1)).alias("rows"), F.sum(exact(columns)).alias("one"), F.sum(exact(columns[::-1])).alias("two")]
+    return [F.xxhash64(missing, *columns).alias("_one"), F.xxhash64(missing, *columns[::-1]).alias("_two")]
+
+
+def row_digest(columns: list[str]) -> list[Column]:
+    """A row count and the sums of both hashes of the rows."""
+    one, two = (F.sum(h.cast("decimal(38,0)")) for h in row_hashes(columns))
+    return [F.count(F.lit(1)).alias("rows"), one.alias("one"), two.alias("two")]
 
 
 def differing(first: DataFrame, second: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -50,17 +55,17 @@ def compare_copies(first: DataFrame, second: DataFrame, keys: list[str], range_i
     """Per key with unpaired rows their number in either table: ``only_first`` and ``only_second``.
 
     Each row pairs with at most one equal row of the other table. ``keys`` starts
-    with a whole-number column. Both tables are read up to three times.
+    with a whole-number column. Both tables are read once, and again if they differ.
     """
     columns = first.columns
     if sorted(columns) != sorted(second.columns):
         raise ValueError("the tables have different columns")
-    ranged = [side.select(*columns, F.floor(F.col(keys[0]) / range_ids).alias("_range")) for side in (first, second)]
+    common = first.select(*columns).union(second.select(*columns)).schema  # the hash of a number depends on its type
+    alike = [F.col(field.name).cast(field.dataType).alias(field.name) for field in common]
+    ranged = [side.select(*alike, F.floor(F.col(keys[0]) / range_ids).alias("_range")) for side in (first, second)]
     ranges = written(differing(*ranged, ["_range"], columns))
-    within = [only_those(side, ranges) for side in ranged]
-    changed = written(differing(*within, keys, columns))
-    rows = [only_those(side, changed).select(*columns, F.lit(sign).alias("_sign")) for side, sign in zip((first, second), (1, -1))]
-    unpaired = rows[0].union(rows[1]).groupBy(*columns).agg(F.sum("_sign").alias("_left")).where("_left != 0")
+    rows = [only_those(side, ranges).select(*keys, *row_hashes(columns), F.lit(sign).alias("_sign")) for side, sign in zip(ranged, (1, -1))]
+    unpaired = rows[0].union(rows[1]).groupBy(*keys, "_one", "_two").agg(F.sum("_sign").alias("_left")).where("_left != 0")
     return unpaired.groupBy(*keys).agg(
         F.sum(F.greatest("_left", F.lit(0))).alias("only_first"), F.sum(F.greatest(-F.col("_left"), F.lit(0))).alias("only_second")
     )

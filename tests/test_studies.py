@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from dassflow.operators import copies
 from dassflow.operators.adjusted import adjusted_means
 from dassflow.operators.copies import compare_copies
 from dassflow.operators.majors import top_majors
@@ -99,6 +100,16 @@ def test_compared_copies_equal_a_difference_of_multisets(spark):
     assert compare_copies(tables[0], tables[0].orderBy("a"), ["id", "key"], 4).count() == 0
 
 
+def test_compared_copies_are_read_once_more_where_ranges_differ(spark, monkeypatch):
+    picked = []
+    monkeypatch.setattr(copies, "written", lambda keys, write=copies.written: picked.append(keys.columns) or write(keys))
+    one = spark.createDataFrame([(None, 1), (None, None), (3, 1), (3, 1), (4, None), (5, 2)], "id long, a long")
+    two = spark.createDataFrame([(2, None), (None, None), (1, 3), (None, 4), (2, 5)], "a int, id long")
+    found = {r.id: (r.only_first, r.only_second) for r in compare_copies(one, two, ["id"], 4).collect()}
+    assert found == {None: (1, 1), 3: (1, 0)}
+    assert picked == [["_range"]]
+
+
 def test_frequent_majors_stay_within_the_stated_error(spark):
     draw = random.Random(8)
     majors = [f" Major {min(int(draw.paretovariate(0.7)), 3000)}" for _ in range(20_000)]
