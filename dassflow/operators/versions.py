current_responses: pack rows into lists before copies collapse and travel

Symptom: current_responses shuffled 4.6 times as much as it read, and spent most of its time on sorting wide rows.
Evidence: over 620,000 responses (98 MB) it shuffled 454 MB. To collapse copies, each of 158 columns was kept and sent on its own with a flag beside it, and packed into lists only after the join.
Fix: items are packed into their lists in the tasks that read them, and a version is kept and sent as one value. revision_diffs and repeat_takers collapse copies in the same way.
Effect: at 1 GB of input CPU 1541 -> 508 s, shuffle 4.61 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 52 -> 14 s, peak JVM execution memory of a task 654 -> 453 MB; at 6 GB of input CPU 7175 -> 1858 s, shuffle 27.68 -> 20.73 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 856 -> 587 MB; with hot keys, at 1 GB of input CPU 1557 -> 513 s, shuffle 4.61 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 44 -> 15 s, peak JVM execution memory of a task 654 -> 453 MB.

@@ -64,9 +64,13 @@ def latest_versions(responses: DataFrame) -> DataFrame:
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """One row for each version; rows with equal id and load time are copies, and collapse before the shuffle."""
+    """One row for each version; rows with equal id and load time are copies, and collapse before the shuffle.
+
+    A row is kept as one value, as each value kept on its own is sent with a flag.
+    """
     keys = ("response_id", "loaded_at")
-    return rows.groupBy(*keys).agg(*(F.first(c).alias(c) for c in rows.columns if c not in keys))
+    versions = rows.groupBy(*keys).agg(F.first(F.struct(*(c for c in rows.columns if c not in keys))).alias("row"))
+    return versions.select(*keys, "row.*")
 
 
 def latest_of_each(rows: DataFrame) -> DataFrame:
@@ -83,12 +87,12 @@ def latest_of_each(rows: DataFrame) -> DataFrame:
 def current_responses(responses: DataFrame) -> DataFrame:
     """One row per submission id: its latest loaded version, as lists, with ``versions``.
 
-    Copies collapse first; the join with the narrow per-id aggregate then
-    reuses their partitioning.
+    Rows are packed into lists and copies collapse before the shuffle; the join
+    with the narrow per-id aggregate then reuses their partitioning.
     """
     latest = latest_versions(responses).withColumnRenamed("latest", "loaded_at")
-    current = without_copies(responses).join(latest, ["response_id", "loaded_at"])
-    return current.select("response_id", "submitted_at", "loaded_at", *as_lists(), "versions")
+    packed = responses.select("response_id", "submitted_at", "loaded_at", *as_lists())
+    return without_copies(packed).join(latest, ["response_id", "loaded_at"]).select(*packed.columns, "versions")
 
 
 def _text(c: Column, dtype: str) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from dassflow.operators.copies import compare_copies
 from dassflow.operators.decoding import decode_demographics
 from dassflow.operators.reports import severity_distribution
 from dassflow.operators.scoring import score_respondents
-from dassflow.operators.versions import current_responses, revision_diffs
+from dassflow.operators.versions import current_responses, revision_diffs, without_copies
 from dassflow.sources import tables
 
 
@@ -62,6 +64,27 @@ def test_copies_collapse_before_the_shuffle(spark, small):
     assert re.search(r"Functions \[\d+\]: \[partial_first", text)
 
 
+def test_versions_are_sent_as_lists_in_one_value(spark, small):
+    responses = tables.responses(spark, small)
+    for rows in (current_responses(responses), without_copies(responses)):
+        assert re.search(r"Functions \[1\]: \[partial_first\(struct", plan(rows))
+    tree = plan(current_responses(responses)).split("\n\n\n")[-1]
+    sent = next(step for step in tree.split("\n\n") if "Aggregate" in step and "partial_first" in step)
+    assert "answers" in sent and "Q1A" not in sent
+
+
+def test_current_rows_keep_missing_values_and_count_versions(spark, small):
+    stored = tables.responses(spark, small)
+    when = F.to_timestamp(F.lit("2020-01-01"))
+    old = stored.limit(1).select(*(F.lit(7).cast("bigint").alias(c) if c == "response_id" else when.alias(c) if c == "loaded_at" else F.col(c) for c in stored.columns))
+    new = old.select(*(c if c == "response_id" else F.date_add(when, 1).cast("timestamp").alias(c) if c == "loaded_at" else F.lit(None).cast(t).alias(c) for c, t in stored.dtypes))
+    nobody = new.withColumn("response_id", F.lit(None).cast("bigint"))
+    row, = current_responses(old.union(new).union(old).union(new).union(nobody)).collect()
+    assert row.response_id == 7 and row.versions == 2 and row.loaded_at.day == 2
+    assert row.answers == [None] * 42 and row.tipi == [None] * 10 and row.country is None and row.submitted_at is None
+    assert current_responses(stored.where("false")).count() == 0
+
+
 def test_reports_aggregate_in_all_tasks(spark, small):
     scoring, _ = tables.specs(spark, small)
     text = plan(severity_distribution(score_respondents(tables.responses(spark, small), scoring), scoring, "stress"))
