repeat_takers: look up backgrounds for the pairs found, instead of sending them with every key

Symptom: repeat_takers shuffled 5.6 times as much as it read, nearly all of it takings on their way to the search for candidates.
Evidence: over 620,000 responses (98 MB) it shuffled 550 MB. Each taking is sent under 18 keys, and each time it took its whole background and a list for unusual answers along, though the key already includes the background.
Fix: only the id, the time, the packed answers and the key are sent. Backgrounds and unusual answers are joined to the few candidates afterwards and compared exactly as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1197 -> 725 s, shuffle 6.85 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 160 -> 236 MB; at 6 GB of input CPU 14717 -> 3346 s, shuffle 43.93 -> 32.67 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 81 -> 29 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 1215 -> 621 s, shuffle 6.85 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 160 -> 236 MB.

@@ -9,7 +9,8 @@ background and time period. So one frequent country is spread over as many
 keys as people answer differently, and no matching pair is missed.
 
 Takings travel with their answers packed into two numbers, three bits for each
-answer, so that candidates are compared by a few bit operations.
+answer, so that candidates are compared by a few bit operations. Only the pairs
+found this way are checked for equal backgrounds and for unusual answers.
 """
 
 from __future__ import annotations
@@ -79,21 +80,33 @@ def repeat_takers(responses: DataFrame, days: int = DAYS, different: int = DIFFE
     filed = takings.withColumn("choice", F.explode(filed_under(bands, AGREEING_BANDS)))
 
     def keyed(rows: DataFrame, in_period: Column) -> DataFrame:
-        return rows.withColumn("key", F.xxhash64("choice", "background", in_period)).drop("choice")
+        return rows.select("response_id", "loaded_at", "low", "high", F.xxhash64("choice", "background", in_period).alias("key"))
 
     # The later of two takings lies in the earlier one's period or the next.
     first = keyed(filed, period).alias("a")
-    second = keyed(filed.withColumn("period", F.explode(F.array(period, period - 1))), F.col("period")).drop("period").alias("b")
+    second = keyed(filed.withColumn("period", F.explode(F.array(period, period - 1))), F.col("period")).alias("b")
     coded = unequal_codes(F.col("a.low"), F.col("b.low")) + unequal_codes(F.col("a.high"), F.col("b.high"))
     later = F.struct("a.loaded_at", "a.response_id") < F.struct("b.loaded_at", "b.response_id")
     near = F.unix_micros("b.loaded_at") - F.unix_micros("a.loaded_at") <= span
-    agree = F.col("a.background").eqNullSafe(F.col("b.background"))
-    unequal = sum((~F.get("a.answers", F.lit(i)).eqNullSafe(F.get("b.answers", F.lit(i)))).cast("int") for i in range(len(ANSWERS)))
-    n_different = F.when(F.col("a.answers").isNotNull() & F.col("b.answers").isNotNull(), unequal).otherwise(coded)
     # Sizes are estimated without the many keys of each taking, so Spark would broadcast too large a side.
-    pairs = first.join(second.hint("merge"), [F.col("a.key") == F.col("b.key"), coded <= different, near, later, agree])
+    pairs = first.join(second.hint("merge"), [F.col("a.key") == F.col("b.key"), coded <= different, near, later])
     # A pair meets under every choice of bands in which it agrees.
-    return pairs.withColumn("n_different", n_different.cast("int")).where(F.col("n_different") <= different).select(
+    candidates = pairs.select(
         F.col("a.response_id").alias("first_id"), F.col("a.loaded_at").alias("first_loaded_at"),
-        F.col("b.response_id").alias("second_id"), F.col("b.loaded_at").alias("second_loaded_at"), "n_different",
+        F.col("b.response_id").alias("second_id"), F.col("b.loaded_at").alias("second_loaded_at"), coded.alias("coded"),
     ).distinct()
+    return confirmed(candidates, takings.select("response_id", "loaded_at", "background", "answers"), different)
+
+
+def confirmed(candidates: DataFrame, takings: DataFrame, different: int) -> DataFrame:
+    """The candidates with equal backgrounds and few different answers.
+
+    Both are looked up for the few pairs found, instead of travelling with every key of a taking.
+    """
+    for side, place in (("a", "first"), ("b", "second")):
+        same = F.col(f"{side}.response_id").eqNullSafe(F.col(f"{place}_id")) & (F.col(f"{side}.loaded_at") == F.col(f"{place}_loaded_at"))
+        candidates = candidates.join(takings.alias(side).hint("merge"), same)
+    unequal = sum((~F.get("a.answers", F.lit(i)).eqNullSafe(F.get("b.answers", F.lit(i)))).cast("int") for i in range(len(ANSWERS)))
+    n_different = F.when(F.col("a.answers").isNotNull() & F.col("b.answers").isNotNull(), unequal).otherwise(F.col("coded"))
+    agree = F.col("a.background").eqNullSafe(F.col("b.background"))
+    return candidates.where(agree).select("first_id", "first_loaded_at", "second_id", "second_loaded_at", n_different.cast("int").alias("n_different")).where(F.col("n_different") <= different)

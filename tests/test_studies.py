@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -147,3 +148,20 @@ def test_repeat_takers_compare_answers_of_any_value_without_a_broadcast(spark, t
             expected.add((a[0], b[0], n))
     pairs = [(r.first_id, r.second_id, r.n_different) for r in found.collect()]
     assert expected and len(pairs) == len(expected) and set(pairs) == expected
+
+
+def test_takers_travel_without_their_background_and_meet_without_an_id(spark, tmp_path):
+    start, later = datetime.datetime(2018, 1, 1), datetime.datetime(2018, 2, 1)
+    usual, unusual = [1] * len(ANSWERS), [9] + [None] * (len(ANSWERS) - 1)
+    rows = [
+        (None, start, None, 1, None, 2, 1, *usual), (5, start, None, 1, None, 2, 1, *usual), (7, later, None, 1, None, 2, 1, 3, *usual[1:]),
+        (8, later, "", 1, None, 2, 1, *usual), (9, later, None, None, 1, 2, 1, *usual),
+        (None, later, "US", 1, 1, 1, 1, *unusual), (3, start, "US", 1, 1, 1, 1, 8, *unusual[1:]), (3, start, "US", 1, 1, 1, 1, 8, *unusual[1:]),
+    ]
+    schema = ", ".join(["response_id long, loaded_at timestamp, country string", *(f"{c} int" for c in (*BACKGROUND[1:], *ANSWERS))])
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/rows")
+    found = repeat_takers(spark.read.parquet(f"{tmp_path}/rows"))
+    assert {(r.first_id, r.second_id, r.n_different) for r in found.collect()} == {(None, 5, 0), (None, 7, 1), (5, 7, 1), (3, None, 1)}
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(key#", plan)
+    assert sent and all(re.findall(r"(\w+)#", columns) == ["response_id", "loaded_at", "low", "high", "key"] for columns in sent)
